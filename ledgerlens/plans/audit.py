@@ -17,6 +17,7 @@ from ledgerlens.functions.parse import parse_instant, parse_mdy_date, parse_numb
 from ledgerlens.operators.conform import account_columns, customer_columns, raw_age, transaction_columns
 from ledgerlens.operators.quality import (audit_rows, duplicate_keys, null_count, null_profile,
                                           orphans, range_profile, row_counts, union_all)
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.sources.bronze import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, TRANSACTIONS_SCHEMA
 from ledgerlens.sources.tables import TableStore
@@ -226,3 +227,124 @@ def data_quality_scorecard(spark: SparkSession, bronze_dir: str,
     return union_all(parts).select(
         "table_name", "column_name", "row_count", "bronze_nulls", "silver_nulls",
         (F.col("silver_nulls") - F.col("bronze_nulls")).alias("lost_in_typing"))
+
+
+# Reference SQL (DuckDB dialect) restating each audit over the raw views.
+
+BRONZE_ROW_COUNTS_SQL = """
+SELECT 'accounts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_accounts
+UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT) FROM bronze_customers
+UNION ALL SELECT 'transactions', CAST(count(*) AS BIGINT) FROM bronze_transactions
+"""
+
+
+def _nulls_sql(table: str, columns: dict[str, str]) -> str:
+    parts = ", ".join(f"CAST(count_if({src} IS NULL) AS BIGINT) AS null_{name}" for name, src in columns.items())
+    return f"SELECT {parts} FROM {table}"
+
+
+BRONZE_NULLS_ACCOUNTS_SQL = _nulls_sql("bronze_accounts", {c: c for c in ACCOUNTS_SCHEMA.fieldNames()})
+BRONZE_NULLS_CUSTOMERS_SQL = _nulls_sql("bronze_customers", {
+    ("province" if c == "addresses_principalResidence_province" else c): c for c in CUSTOMERS_SCHEMA.fieldNames()})
+BRONZE_NULLS_TRANSACTIONS_SQL = _nulls_sql("bronze_transactions", {c: c for c in TRANSACTIONS_SCHEMA.fieldNames()})
+BRONZE_DUP_ACCOUNTS_SQL = "SELECT id, CAST(count(*) AS BIGINT) AS cnt FROM bronze_accounts GROUP BY id HAVING count(*) > 1"
+BRONZE_DUP_CUSTOMERS_SQL = "SELECT id, CAST(count(*) AS BIGINT) AS cnt FROM bronze_customers GROUP BY id HAVING count(*) > 1"
+BRONZE_RANGE_BALANCE_SQL = f"""
+SELECT min({_sql.number('balance')}) AS min_balance, max({_sql.number('balance')}) AS max_balance
+FROM bronze_accounts"""
+BRONZE_RANGE_AGE_INCOME_SQL = f"""
+SELECT min({_sql.age(_sql.mdy_date('birthDate'))}) AS min_age_years,
+       max({_sql.age(_sql.mdy_date('birthDate'))}) AS max_age_years,
+       {_sql.cents('min(' + _sql.number('totalIncome') + ')')} AS min_totalIncome,
+       {_sql.cents('max(' + _sql.number('totalIncome') + ')')} AS max_totalIncome
+FROM bronze_customers"""
+BRONZE_RANGE_TXN_SQL = f"""
+SELECT CAST(min({_sql.instant('originationDateTime')}) AS DATE) AS min_txn_date,
+       CAST(max({_sql.instant('originationDateTime')}) AS DATE) AS max_txn_date,
+       {_sql.cents('min(' + _sql.number('currencyAmount') + ')')} AS min_amount,
+       {_sql.cents('max(' + _sql.number('currencyAmount') + ')')} AS max_amount
+FROM bronze_transactions"""
+BRONZE_ORPHAN_ACCOUNTS_SQL = """
+SELECT a.* FROM bronze_accounts a
+WHERE NOT EXISTS (SELECT 1 FROM bronze_customers c WHERE c.id = a.cust_id)"""
+BRONZE_ORPHAN_TRANSACTIONS_SQL = """
+SELECT t.* FROM bronze_transactions t
+WHERE NOT EXISTS (SELECT 1 FROM bronze_accounts a WHERE a.id = t.accountId)"""
+
+
+def _long_audit_sql(label: str, table: str, null_columns: list[str], dup_key: str | None,
+                    orphan: tuple[str, str, str] | None) -> str:
+    parts = [f"SELECT '{label}' AS table_name, 'row_count' AS \"check\", CAST(NULL AS VARCHAR) AS column_name, "
+             f"CAST(count(*) AS BIGINT) AS value FROM {table}"]
+    parts += [f"SELECT '{label}', 'null_count', '{c}', CAST(count_if({c} IS NULL) AS BIGINT) FROM {table}"
+              for c in null_columns]
+    if dup_key:
+        parts.append(f"SELECT '{label}', 'duplicate_ids', '{dup_key}', CAST(coalesce(sum(cnt), 0) AS BIGINT) "
+                     f"FROM (SELECT count(*) AS cnt FROM {table} GROUP BY {dup_key} HAVING count(*) > 1)")
+    if orphan:
+        parent, fk, pk = orphan
+        parts.append(f"SELECT '{label}', 'orphans', '{fk}', CAST(count(*) AS BIGINT) FROM {table} x "
+                     f"WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = x.{fk})")
+    return "\nUNION ALL ".join(parts)
+
+
+BRONZE_AUDIT_SQL = "\nUNION ALL ".join([
+    _long_audit_sql("accounts", "bronze_accounts", ACCOUNTS_SCHEMA.fieldNames(), "id",
+                    ("bronze_customers", "cust_id", "id")),
+    _long_audit_sql("customers", "bronze_customers", CUSTOMERS_SCHEMA.fieldNames(), "id", None),
+    _long_audit_sql("transactions", "bronze_transactions", TRANSACTIONS_SCHEMA.fieldNames(), None,
+                    ("bronze_accounts", "accountId", "id")),
+])
+
+_SILVER = _sql.with_ctes(_sql.SILVER_ACCOUNTS, _sql.SILVER_CUSTOMERS, _sql.SILVER_TRANSACTIONS)
+
+LAYER_RECONCILIATION_SQL = _SILVER + """
+SELECT 'accounts_bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_accounts
+UNION ALL SELECT 'accounts_silver', CAST(count(*) AS BIGINT) FROM silver_accounts
+UNION ALL SELECT 'customers_bronze', CAST(count(*) AS BIGINT) FROM bronze_customers
+UNION ALL SELECT 'customers_silver', CAST(count(*) AS BIGINT) FROM silver_customers
+UNION ALL SELECT 'transactions_bronze', CAST(count(*) AS BIGINT) FROM bronze_transactions
+UNION ALL SELECT 'transactions_silver', CAST(count(*) AS BIGINT) FROM silver_transactions"""
+SILVER_NULLS_ACCOUNTS_SQL = _SILVER + _nulls_sql("silver_accounts", {
+    "accountId": "id", "customerId": "cust_id", "balance": "balance", "openDate": "openDate"})
+SILVER_NULLS_CUSTOMERS_SQL = _SILVER + _nulls_sql("silver_customers", {
+    "customerId": "id", "age": "age", "totalIncome": "totalIncome"})
+SILVER_NULLS_TRANSACTIONS_SQL = _SILVER + _nulls_sql("silver_transactions", {
+    "accountId": "accountId", "amount": "amount", "txn_time": "txn_time"})
+SILVER_RANGE_BALANCE_SQL = _SILVER + "SELECT min(balance) AS min_balance, max(balance) AS max_balance FROM silver_accounts"
+SILVER_RANGE_AGE_INCOME_SQL = _SILVER + """
+SELECT min(age) AS min_age, max(age) AS max_age, min(totalIncome) AS min_income, max(totalIncome) AS max_income
+FROM silver_customers"""
+SILVER_RANGE_TXN_SQL = _SILVER + """
+SELECT CAST(min(txn_time) AS DATE) AS min_txn_date, CAST(max(txn_time) AS DATE) AS max_txn_date,
+       min(amount) AS min_amount, max(amount) AS max_amount FROM silver_transactions"""
+SILVER_ORPHAN_ACCOUNTS_SQL = _SILVER + """
+SELECT a.* FROM silver_accounts a WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.id = a.cust_id)"""
+SILVER_ORPHAN_TRANSACTIONS_SQL = _SILVER + """
+SELECT t.* FROM silver_transactions t WHERE NOT EXISTS (SELECT 1 FROM silver_accounts a WHERE a.id = t.accountId)"""
+SILVER_AUDIT_SQL = _SILVER + "\nUNION ALL ".join([
+    _long_audit_sql("accounts", "silver_accounts", ["id", "cust_id", "balance", "openDate"], None,
+                    ("silver_customers", "cust_id", "id")),
+    _long_audit_sql("customers", "silver_customers", ["id", "age", "totalIncome"], None, None),
+    _long_audit_sql("transactions", "silver_transactions", ["accountId", "amount", "txn_time"], None,
+                    ("silver_accounts", "accountId", "id")),
+])
+
+
+def _scorecard_sql() -> str:
+    sources = {"accounts": ("bronze_accounts", "silver_accounts"),
+               "customers": ("bronze_customers", "silver_customers"),
+               "transactions": ("bronze_transactions", "silver_transactions")}
+    parts = []
+    for table, name, raw, typed in SCORECARD_COLUMNS:
+        b, s = sources[table]
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+            f"(SELECT CAST(count(*) AS BIGINT) FROM {b}) AS row_count, "
+            f"(SELECT CAST(count_if({raw} IS NULL) AS BIGINT) FROM {b}) AS bronze_nulls, "
+            f"(SELECT CAST(count_if({typed} IS NULL) AS BIGINT) FROM {s}) AS silver_nulls")
+    body = "\nUNION ALL ".join(parts)
+    return _SILVER + f"SELECT *, silver_nulls - bronze_nulls AS lost_in_typing FROM ({body})"
+
+
+DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()

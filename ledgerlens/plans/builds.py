@@ -18,6 +18,7 @@ from ledgerlens.operators import segments as seg
 from ledgerlens.operators.conform import conform_accounts, conform_customers, conform_transactions
 from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.operators.kpi import gold_from_rollup, gold_rollup, rfm_snapshot
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.plans.clusters import ClusterRun
 from ledgerlens.session import materialize
@@ -115,3 +116,20 @@ def full_refresh(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
     counts += build_clusters(store, tx, accounts)
     return _counts(spark, counts)
 
+
+
+# Reference SQL (DuckDB dialect) for the counts the builds report.
+
+SILVER_BUILD_SQL = """
+SELECT 'silver_accounts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_accounts
+UNION ALL SELECT 'silver_customers', CAST(count(*) AS BIGINT) FROM bronze_customers
+UNION ALL SELECT 'silver_transactions', CAST(count(*) AS BIGINT) FROM bronze_transactions"""
+GOLD_BUILD_SQL = _sql.with_ctes(*_sql.GOLD_BASE) + """
+SELECT 'gold_customer_rfm' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+  FROM (SELECT DISTINCT customerId FROM tx_enriched)
+UNION ALL SELECT 'gold_branch_summary', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT branchNumber FROM tx_enriched)
+UNION ALL SELECT 'gold_monthly_trend', CAST(count(*) AS BIGINT)
+  FROM (SELECT DISTINCT date_trunc('month', txn_time) FROM tx_enriched)"""
+SEGMENT_BUILD_SQL = _sql.with_ctes(*_sql.GOLD_BASE) + """
+SELECT 'gold_customer_segments' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT customerId FROM tx_enriched)"""

@@ -19,6 +19,7 @@ from ledgerlens.operators.enrich import attach_customer, enriched_activity
 from ledgerlens.operators.enrich import tx_features as _tx_features
 from ledgerlens.operators.kpi import rfm_snapshot as _rfm_snapshot
 from ledgerlens.operators.ranking import top_n
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.plans.gold import TOP_CUSTOMERS
 from ledgerlens.session import materialize
@@ -137,3 +138,25 @@ def segment_cluster_crosstab(spark: SparkSession, bronze_dir: str,
     labels = cl.label_clusters(customer_clusters(spark, bronze_dir)).select("customerId", "cluster_label")
     return (segments.join(labels, "customerId", "inner")
             .groupBy("segment", "cluster_label").agg(F.count(F.lit(1)).alias("customers")))
+
+
+# Reference SQL (DuckDB dialect) for the clustering inputs.
+
+_SNAPSHOT = _sql.with_ctes(_sql.SILVER_ACCOUNTS, _sql.SILVER_TRANSACTIONS, _sql.TX_FEATURES, _sql.RFM_SNAPSHOT)
+
+TX_WITH_CUSTOMER_SQL = _SNAPSHOT + "SELECT * FROM tx_with_customer"
+TX_FEATURES_SQL = _SNAPSHOT + "SELECT * FROM tx_features"
+RFM_SNAPSHOT_SQL = _SNAPSHOT + "SELECT * FROM rfm_snapshot"
+TOP_CUSTOMERS_SNAPSHOT_SQL = _SNAPSHOT + """
+SELECT * FROM rfm_snapshot ORDER BY monetary DESC NULLS LAST, customerId ASC NULLS FIRST LIMIT 10"""
+RFM_STANDARDIZED_SQL = _sql.with_ctes(_sql.SILVER_ACCOUNTS, _sql.SILVER_TRANSACTIONS, _sql.TX_FEATURES, _sql.RFM_SNAPSHOT,
+                                     """complete AS (
+  SELECT * FROM rfm_snapshot WHERE recency_days IS NOT NULL AND frequency IS NOT NULL AND monetary IS NOT NULL),
+stats AS (
+  SELECT avg(recency_days) AS mr, stddev_samp(recency_days) AS sr, avg(frequency) AS mf,
+         stddev_samp(frequency) AS sf, avg(monetary) AS mm, stddev_samp(monetary) AS sm FROM complete)
+SELECT customerId, recency_days, frequency, monetary,
+       CASE WHEN sr > 0 THEN (recency_days - mr) / sr ELSE 0.0 END AS z_recency,
+       CASE WHEN sf > 0 THEN (frequency - mf) / sf ELSE 0.0 END AS z_frequency,
+       CASE WHEN sm > 0 THEN (monetary - mm) / sm ELSE 0.0 END AS z_monetary
+FROM complete, stats""")

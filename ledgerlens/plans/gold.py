@@ -17,6 +17,7 @@ from ledgerlens.operators.kpi import branch_summary as _branch_summary
 from ledgerlens.operators.kpi import customer_rfm as _customer_rfm
 from ledgerlens.operators.kpi import monthly_trend as _monthly_trend
 from ledgerlens.operators.ranking import OrderBy, top_n
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 
 TOP_CUSTOMERS = [OrderBy("monetary", descending=True, nulls_first=False), OrderBy("customerId")]
@@ -69,3 +70,17 @@ def monthly_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Count, total and mean per UTC calendar month (NULL month one row)."""
     layers = Layers(spark, bronze_dir)
     return _monthly_trend(enriched_activity(layers.transactions, layers.accounts, by_month=True))
+
+
+# Reference SQL (DuckDB dialect) for the gold KPIs over the raw views.
+
+_GOLD = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.BRANCH_SUMMARY, _sql.MONTHLY_TREND)
+
+TX_ENRICHED_SQL = _GOLD + "SELECT * FROM tx_enriched"
+CUSTOMER_RFM_SQL = _GOLD + "SELECT * FROM customer_rfm"
+TOP_CUSTOMERS_SQL = _GOLD + """
+SELECT * FROM customer_rfm ORDER BY monetary DESC NULLS LAST, customerId ASC NULLS FIRST LIMIT 20"""
+BRANCH_SUMMARY_SQL = _GOLD + "SELECT * FROM branch_summary"
+TOP_BRANCHES_SQL = _GOLD + """
+SELECT * FROM branch_summary ORDER BY total_amount DESC NULLS LAST, branchNumber ASC NULLS FIRST LIMIT 20"""
+MONTHLY_TREND_SQL = _GOLD + "SELECT * FROM monthly_trend"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum
 from ledgerlens.operators.joins import salted_join
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.sources.tables import TableStore
 
@@ -96,3 +97,33 @@ def customer_360(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
     return (segments.join(profile, F.col("customerId") == F.col("__profile_id"), "left")
             .drop("__profile_id"))
 
+
+
+# Reference SQL (DuckDB dialect).
+
+_BASE = _sql.with_ctes(*_sql.GOLD_BASE)
+
+ENRICHMENT_LOSS_SQL = _sql.with_ctes(*_sql.GOLD_BASE, """copies AS (
+  SELECT id, count(*) AS n FROM silver_accounts WHERE id IS NOT NULL GROUP BY id),
+classified AS (
+  SELECT CASE WHEN t.accountId IS NULL THEN 'null_account' WHEN c.n IS NULL THEN 'unknown_account'
+              WHEN c.n = 1 THEN 'matched' ELSE 'multiplied' END AS cause,
+         coalesce(c.n, 0) AS n, t.amount
+  FROM silver_transactions t LEFT JOIN copies c ON t.accountId = c.id),
+causes(cause) AS (VALUES ('null_account'), ('unknown_account'), ('matched'), ('multiplied'))
+SELECT causes.cause, CAST(count(classified.cause) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(classified.n), 0) AS BIGINT) AS enriched_rows, sum(classified.amount) AS amount
+FROM causes LEFT JOIN classified ON causes.cause = classified.cause GROUP BY causes.cause""")
+
+TRANSACTION_QUARANTINE_SQL = _BASE + """
+SELECT * FROM (
+  SELECT t.*, CASE
+    WHEN t.accountId IS NULL THEN 'null_account'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_accounts a WHERE a.id = t.accountId) THEN 'orphan_account'
+    WHEN t.amount IS NULL THEN 'bad_amount'
+    WHEN t.txn_time IS NULL THEN 'bad_time' END AS reason
+  FROM silver_transactions t) WHERE reason IS NOT NULL"""
+
+CUSTOMER_360_SQL = _sql.with_ctes(*_sql.GOLD_BASE, _sql.SILVER_CUSTOMERS, _sql.CUSTOMER_RFM, _sql.RFM_SCORES) + """
+SELECT s.customerId, s.segment, s.r_score, s.f_score, s.m_score, s.monetary, c.type, c.province, c.age
+FROM rfm_segments s LEFT JOIN silver_customers c ON s.customerId = c.id"""

@@ -11,6 +11,7 @@ from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.operators.ranking import global_rank, top_n
 from ledgerlens.operators.reports import describe, histogram, monthly_series, round_columns
 from ledgerlens.plans import gold
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 
 RFM_MEASURES = ["recency_days", "frequency", "monetary", "avg_txn_amount"]
@@ -101,3 +102,29 @@ def approx_branch_summary(spark: SparkSession, bronze_dir: str, relative_error:
         F.col("amount_sum").cast("double").alias("total_amount"),
         F.when(F.col("amount_n") > 0, F.col("amount_sum").cast("double") / F.col("amount_n"))
         .alias("avg_txn_amount"))
+
+
+# Reference SQL (DuckDB dialect) for the report datasets.
+
+_REPORTS = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.BRANCH_SUMMARY, _sql.MONTHLY_TREND)
+
+MONTHLY_AMOUNT_SERIES_SQL = _REPORTS + """
+SELECT CAST(month AS DATE) AS month, transactions, total_amount, avg_amount FROM monthly_trend"""
+MONTHLY_VOLUME_SERIES_SQL = _REPORTS + f"""
+SELECT month, transactions, {_sql.cents('total_amount')} AS total_amount, avg_amount FROM monthly_trend"""
+BRANCH_RANKING_SQL = _REPORTS + """
+SELECT *, CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, branchNumber ASC NULLS FIRST) AS INTEGER)
+       AS rank FROM branch_summary"""
+BRANCH_REPORT_SQL = _REPORTS + f"""
+SELECT branchNumber, customers, accounts, transactions, {_sql.cents('total_amount')} AS total_amount,
+       {_sql.cents('avg_txn_amount')} AS avg_txn_amount FROM branch_summary"""
+BRANCH_TOP_REPORT_SQL = _REPORTS + f"""
+SELECT CAST(branchNumber AS VARCHAR) AS branchNumber, {_sql.cents('total_amount')} AS total_amount
+FROM branch_summary
+ORDER BY {_sql.cents('total_amount')} DESC NULLS LAST, branchNumber ASC NULLS FIRST LIMIT 20"""
+RFM_METRICS_SQL = _REPORTS + "SELECT recency_days, frequency, monetary, avg_txn_amount FROM customer_rfm"
+RFM_SUMMARY_SQL = _REPORTS + "\nUNION ALL ".join(
+    f"SELECT '{label}' AS summary, " + ", ".join(
+        f"CAST({fn}({c}) AS DOUBLE) AS {c}" for c in RFM_MEASURES) + " FROM customer_rfm"
+    for label, fn in (("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"), ("min", "min"),
+                      ("max", "max")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import segments as seg
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF
 from ledgerlens.plans.gold import customer_rfm
 from ledgerlens.session import materialize
@@ -77,3 +78,35 @@ def approx_rfm_scores(spark: SparkSession, bronze_dir: str, as_of: dt.date | str
     rfm = _rfm(spark, bronze_dir, as_of)
     return seg.approx_rfm_scores(rfm, sample_rows=sample_rows).select(
         "customerId", "r_score", "f_score", "m_score")
+
+
+# Reference SQL (DuckDB dialect): scores with the built-in ntile over a
+# total order, segments and segment reports.
+
+_SEGMENTS = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.RFM_SCORES)
+
+RFM_SCORES_SQL = _SEGMENTS + "SELECT * FROM rfm_scores"
+RFM_SEGMENTS_SQL = _SEGMENTS + "SELECT * FROM rfm_segments"
+SEGMENT_COUNTS_SQL = _SEGMENTS + "SELECT segment, CAST(count(*) AS BIGINT) AS count FROM rfm_segments GROUP BY segment"
+SEGMENT_VALUE_SQL = _SEGMENTS + """
+SELECT segment, CAST(count(DISTINCT customerId) AS BIGINT) AS customers, sum(monetary) AS total_spend,
+       avg(monetary) AS avg_spend_per_customer
+FROM segment_money GROUP BY segment"""
+SEGMENT_SPEND_SQL = _SEGMENTS + f"""
+SELECT segment, CAST(count(*) AS BIGINT) AS customers, {_sql.cents('sum(monetary)')} AS total_spend,
+       {_sql.cents('avg(monetary)')} AS avg_spend_per_customer
+FROM segment_money GROUP BY segment"""
+SEGMENT_UPLIFT_SQL = _SEGMENTS + f"""
+SELECT *, {_sql.cents('CAST(total_spend AS DECIMAL(38, 9)) * 1.10')} AS what_if_10pct_uplift FROM (
+  SELECT segment, CAST(count(*) AS BIGINT) AS customers, {_sql.cents('sum(monetary)')} AS total_spend,
+         {_sql.cents('avg(monetary)')} AS avg_spend_per_customer
+  FROM segment_money GROUP BY segment)"""
+SEGMENT_VS_OVERALL_SQL = _SEGMENTS + f"""
+SELECT segment, customers, avg_spend, total_spend, overall_avg_spend,
+       {_sql.cents('avg_spend - overall_avg_spend')} AS delta_vs_overall,
+       CASE WHEN {_sql.cents('avg_spend - overall_avg_spend')} >= 0 THEN 'Above avg' ELSE 'Below avg' END AS above_below
+FROM (
+  SELECT segment, CAST(count(*) AS BIGINT) AS customers, {_sql.cents('avg(monetary)')} AS avg_spend,
+         {_sql.cents('sum(monetary)')} AS total_spend,
+         (SELECT avg(monetary) FROM customer_rfm) AS overall_avg_spend
+  FROM segment_money GROUP BY segment)"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.conform import customer_age as _customer_age
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 
 
@@ -33,3 +34,11 @@ def customer_age(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
 def table_preview(spark: SparkSession, bronze_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` rows of silver_accounts, for inspection."""
     return Layers(spark, bronze_dir).accounts.limit(n)
+
+
+# Reference SQL (DuckDB dialect) for the typed tables.
+
+SILVER_ACCOUNTS_SQL = _sql.with_ctes(_sql.SILVER_ACCOUNTS) + "SELECT * FROM silver_accounts"
+SILVER_CUSTOMERS_SQL = _sql.with_ctes(_sql.SILVER_CUSTOMERS) + "SELECT * FROM silver_customers"
+SILVER_TRANSACTIONS_SQL = _sql.with_ctes(_sql.SILVER_TRANSACTIONS) + "SELECT * FROM silver_transactions"
+CUSTOMER_AGE_SQL = _sql.with_ctes(_sql.SILVER_CUSTOMERS) + "SELECT id, birthDate, age FROM silver_customers"
