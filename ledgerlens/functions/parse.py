@@ -26,6 +26,14 @@ INSTANT_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -66,10 +74,14 @@ def parse_mdy_date(c: Column | str, strict: bool = False) -> Column:
 def parse_instant(c: Column | str, strict: bool = False) -> Column:
     """ISO-like date-time text as a timestamp instant; zone-less text is UTC.
 
-    Zone-less text gets an explicit ``Z`` before the cast, so the result does
-    not depend on the session time zone.
+    A cast reads zone-less text in the session time zone, which Spark fixes
+    when the expression is analysed.  In a UTC session the text is cast as
+    is; otherwise zone-less text gets an explicit ``Z`` first.
     """
     raw = _col(c)
-    zoned = F.when(raw.rlike(_ZONE_SUFFIX), raw).otherwise(F.concat(raw, F.lit("Z")))
-    value = F.when(raw.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
+    if _session_is_utc():
+        zoned = raw
+    else:
+        zoned = F.when(raw.rlike(_ZONE_SUFFIX), raw).otherwise(F.concat(raw, F.lit("Z")))
+    value = F.when(raw.rlike(INSTANT_PATTERN), zoned).try_cast("timestamp")
     return _strict(raw, value, strict, "timestamp")

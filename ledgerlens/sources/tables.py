@@ -13,7 +13,6 @@ bucket replaces it whole, so replaying the same batch gives the same table.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,17 +64,27 @@ class TableStore:
             return self.spark.table(self.qualified(name))
         return self.spark.read.parquet(self.path(name))
 
-    def upsert(self, changes: DataFrame, name: str, key: str, buckets: int = 64) -> DataFrame:
-        """Merge ``changes`` into table ``name`` by ``key`` (insert new, replace known).
+    def publish_keyed(self, df: DataFrame, name: str, keys: str | list[str], buckets: int = 64) -> DataFrame:
+        """Replace table ``name`` with ``df``, laid out for later ``upsert`` by ``keys``."""
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        self.publish(df.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)), name, partition_by=[BUCKET_COLUMN])
+        return self.read(name).drop(BUCKET_COLUMN)
+
+    def upsert(self, changes: DataFrame, name: str, keys: str | list[str], buckets: int = 64) -> DataFrame:
+        """Merge ``changes`` into table ``name`` by ``keys`` (insert new, replace known).
 
-        Rows of ``changes`` must be complete new versions of their key.  Only
-        hash buckets that received a key are rewritten.  The merged buckets
-        are checkpointed first, so the table is never read and overwritten
-        by the same plan.  Returns the table without the bucket column.
+        Rows of ``changes`` must be complete new versions of their key; NULL
+        key values are an ordinary key.  Only hash buckets that received a
+        key are rewritten, and a rewritten bucket is replaced whole, so
+        applying the same changes again leaves the table as it is.  The
+        merged buckets are checkpointed first, so the table is never read and
+        overwritten by the same plan.  Returns the table without the bucket
+        column.
         """
+        keys = [keys] if isinstance(keys, str) else list(keys)
         self.ensure_database()
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-        changes = changes.withColumn(BUCKET_COLUMN, bucket)
+        match_key = _match_key(keys)
+        changes = changes.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets))
         columns = changes.columns
         if not self.exists(name):
             self.publish(changes, name, partition_by=[BUCKET_COLUMN])
@@ -83,12 +92,11 @@ class TableStore:
         current = self.read(name).select(*columns)
         # At most ``buckets`` rows: a proven bound for the broadcast.
         touched = changes.select(BUCKET_COLUMN).distinct()
+        changed_keys = changes.select(match_key.alias("__match"), BUCKET_COLUMN)
         kept = (current.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-                .join(changes.select(key, BUCKET_COLUMN), [BUCKET_COLUMN, key], "left_anti"))
-        # NULL keys never match in the anti join above; treat them as one key.
-        null_change = changes.where(F.col(key).isNull()).limit(1).count() > 0
-        if null_change:
-            kept = kept.where(F.col(key).isNotNull())
+                .withColumn("__match", match_key)
+                .join(changed_keys, [BUCKET_COLUMN, "__match"], "left_anti")
+                .drop("__match"))
         merged = kept.select(*columns).unionByName(changes.select(*columns))
         checkpoint_dir(self.spark)
         merged = merged.checkpoint(eager=True)
@@ -99,6 +107,10 @@ class TableStore:
         return self.read(name).drop(BUCKET_COLUMN)
 
 
-def scratch_name(prefix: str) -> str:
-    """A unique table name for intermediate results of one run."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+def _match_key(keys: list[str]):
+    """One non-NULL text per key tuple, so NULL key values match each other."""
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+
+
+def _bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(_match_key(keys)), F.lit(buckets)).cast("int")
