@@ -89,7 +89,17 @@ class TableStore:
         if not self.exists(name):
             self.publish(changes, name, partition_by=[BUCKET_COLUMN])
             return self.read(name).drop(BUCKET_COLUMN)
-        current = self.read(name).select(*columns)
+        current = self.read(name)
+        if BUCKET_COLUMN not in current.columns:
+            # Last written whole (not keyed): merge everything once and lay it out by key.
+            keys_only = changes.select(match_key.alias("__match"))
+            kept = (current.withColumn("__match", match_key).join(keys_only, "__match", "left_anti")
+                    .drop("__match").withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)))
+            merged = kept.select(*columns).unionByName(changes.select(*columns))
+            checkpoint_dir(self.spark)
+            self.publish(merged.checkpoint(eager=True), name, partition_by=[BUCKET_COLUMN])
+            return self.read(name).drop(BUCKET_COLUMN)
+        current = current.select(*columns)
         # At most ``buckets`` rows: a proven bound for the broadcast.
         touched = changes.select(BUCKET_COLUMN).distinct()
         changed_keys = changes.select(match_key.alias("__match"), BUCKET_COLUMN)

@@ -121,22 +121,27 @@ def _finish(query: StreamingQuery, store: TableStore, table: str) -> DataFrame:
     return store.read(table).drop("key_bucket")
 
 
+def stream_store(spark: SparkSession) -> TableStore:
+    """Default home of stream-maintained tables: their own database, apart from batch builds."""
+    return TableStore(spark, database="ledgerlens_stream")
+
+
 def stream_monthly_trend(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
-                         table: str = "gold_monthly_trend_stream") -> DataFrame:
+                         table: str = "gold_monthly_trend") -> DataFrame:
     """Run the monthly-trend stream over all available files; return the table."""
-    store = store or TableStore(spark)
+    store = store or stream_store(spark)
     return _finish(start_monthly_trend(spark, bronze_dir, store, table), store, table)
 
 
 def stream_customer_rfm(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                        store: TableStore | None = None, table: str = "gold_customer_rfm_stream") -> DataFrame:
+                        store: TableStore | None = None, table: str = "gold_customer_rfm") -> DataFrame:
     """Run the customer-RFM stream over all available files; return the table."""
-    store = store or TableStore(spark)
+    store = store or stream_store(spark)
     return _finish(start_customer_rfm(spark, bronze_dir, store, as_of, table), store, table)
 
 
 def stream_branch_summary(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
-                          table: str = "gold_branch_summary_stream") -> DataFrame:
+                          table: str = "gold_branch_summary") -> DataFrame:
     """Run the branch-summary stream over all available files; return the table."""
-    store = store or TableStore(spark)
+    store = store or stream_store(spark)
     return _finish(start_branch_summary(spark, bronze_dir, store, table), store, table)

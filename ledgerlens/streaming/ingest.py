@@ -28,13 +28,15 @@ def start_ingest(spark: SparkSession, bronze_dir: str, store: TableStore, table:
 
 
 def transactions_stream_ingest(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
-                               table: str = "silver_transactions_stream") -> DataFrame:
+                               table: str = "silver_transactions") -> DataFrame:
     """Ingest all available raw transaction files, then return the typed table.
 
     Reading the sink folder goes through the sink's commit log, so only
-    committed rows are visible.
+    committed rows are visible.  By default the table lives in its own
+    ``ledgerlens_stream`` database: a folder fed by the file sink must not
+    also be overwritten by a batch build.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore(spark, database="ledgerlens_stream")
     start_ingest(spark, bronze_dir, store, table).awaitTermination()
     if not store.exists(table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.qualified(table)} USING parquet "
