@@ -90,7 +90,7 @@ def test_profile_rounds_twice_for_display(spark):
 @pytest.mark.parametrize("values,expected_bins", [([5.0, 5.0, 5.0], {16: 3}), ([0.0, 1.0, 2.0, 3.0], {1: 1, 10: 1, 20: 1, 30: 1})])
 def test_histogram_edges(spark, values, expected_bins):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-    rows = histogram(df, ["x"], 30).collect()
+    rows = sorted(histogram(df, ["x"], 30).collect(), key=lambda r: r.bin)
     assert len(rows) == 30 and sum(r["count"] for r in rows) == len(values)
     assert {r.bin: r["count"] for r in rows if r["count"]} == expected_bins
     assert rows[0].lo == min(values) - (0.5 if len(set(values)) == 1 else 0)
