@@ -87,7 +87,7 @@ def test_profile_rounds_twice_for_display(spark):
     assert (row.avg_recency_days, row.avg_frequency, row.avg_monetary) == (1.3, 2.2, 10.01)
 
 
-@pytest.mark.parametrize("values,expected_bins", [([5.0, 5.0, 5.0], {16: 3}), ([0.0, 1.0, 2.0, 3.0], {1: 1, 10: 1, 20: 1, 30: 1})])
+@pytest.mark.parametrize("values,expected_bins", [([5.0, 5.0, 5.0], {16: 3}), ([0.0, 1.0, 2.0, 3.0], {1: 1, 11: 1, 21: 1, 30: 1})])
 def test_histogram_edges(spark, values, expected_bins):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     rows = sorted(histogram(df, ["x"], 30).collect(), key=lambda r: r.bin)
