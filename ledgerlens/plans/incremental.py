@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
-from ledgerlens.functions.money import mean_of_sum
+from ledgerlens.functions.money import MONEY_TYPE, mean_of_sum
 from ledgerlens.operators.conform import as_date_literal
 from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
@@ -68,7 +68,8 @@ def merge_rfm_batch(store: TableStore, batch_activity: DataFrame, batch_id: str,
                             (F.col("d.rows") + F.coalesce(F.col("s.rows"), F.lit(0))).alias("rows"),
                             F.when(F.col("s.amount_sum").isNull(), F.col("d.amount_sum"))
                             .when(F.col("d.amount_sum").isNull(), F.col("s.amount_sum"))
-                            .otherwise(F.col("d.amount_sum") + F.col("s.amount_sum")).alias("amount_sum"),
+                            .otherwise(F.col("d.amount_sum") + F.col("s.amount_sum"))
+                            .cast(MONEY_TYPE).alias("amount_sum"),
                             (F.col("d.amount_n") + F.coalesce(F.col("s.amount_n"), F.lit(0))).alias("amount_n")))
     else:
         combined = delta

@@ -90,6 +90,10 @@ class TableStore:
             self.publish(changes, name, partition_by=[BUCKET_COLUMN])
             return self.read(name).drop(BUCKET_COLUMN)
         current = self.read(name)
+        # Keep the stored column types (e.g. decimal scale) whatever the changes computed.
+        stored = {f.name: f.dataType for f in current.schema.fields}
+        changes = changes.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else F.col(c)
+                                   for c in columns])
         if BUCKET_COLUMN not in current.columns:
             # Last written whole (not keyed): merge everything once and lay it out by key.
             keys_only = changes.select(match_key.alias("__match"))
@@ -110,9 +114,9 @@ class TableStore:
         merged = kept.select(*columns).unionByName(changes.select(*columns))
         checkpoint_dir(self.spark)
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").format("parquet")
-         .option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.qualified(name)))
+        # Dynamic overwrite replaces only the bucket folders present in ``merged``.
+        (merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name).drop(BUCKET_COLUMN)
 
