@@ -117,6 +117,8 @@ class TableStore:
         # Dynamic overwrite replaces only the bucket folders present in ``merged``.
         (merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        # The catalog tracks partitions: register bucket folders written for the first time.
+        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} ADD PARTITIONS")
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name).drop(BUCKET_COLUMN)
 

@@ -58,3 +58,9 @@ def test_upsert_keeps_untouched_buckets(spark, store):
     table = store.upsert(spark.createDataFrame([("7", -7)], "k string, v bigint"), "many", "k", buckets=8)
     rows = dict(map(tuple, table.collect()))
     assert len(rows) == 200 and rows["7"] == -7 and rows["8"] == 8
+
+
+def test_upsert_into_new_buckets(spark, store):
+    store.publish_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), "fresh", "k")
+    table = store.upsert(spark.createDataFrame([("zz", 2), ("q", 3)], "k string, v int"), "fresh", "k")
+    assert sorted(map(tuple, table.collect())) == [("a", 1), ("q", 3), ("zz", 2)]
