@@ -46,14 +46,27 @@ def _strict(raw: Column, parsed: Column, strict: bool, what: str) -> Column:
                   ).otherwise(parsed)
 
 
+def parse_number_unchecked(c: Column | str) -> Column:
+    """Trimmed plain decimal text as a double (possibly infinite on overflow), else NULL."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text).try_cast("double")
+
+
+def finite(c: Column | str) -> Column:
+    """NULL for infinite values.  Only an exponent overflow can produce one."""
+    value = _col(c)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def parse_number(c: Column | str, strict: bool = False) -> Column:
-    """Trimmed plain decimal text as a finite double, else NULL."""
+    """Trimmed plain decimal text as a finite double, else NULL.
+
+    In wide projections prefer ``parse_number_unchecked`` in one select and
+    ``finite`` in the next: Catalyst then evaluates the pattern match once
+    per row instead of once per reference.
+    """
     raw = _col(c)
-    text = F.trim(raw)
-    value = F.when(text.rlike(NUMBER_PATTERN), text).try_cast("double")
-    # Only an exponent overflow can still be non-finite; NaN compares above inf.
-    finite = F.when(F.abs(value) < F.lit(float("inf")), value)
-    return _strict(raw, finite, strict, "number")
+    return _strict(raw, finite(parse_number_unchecked(raw)), strict, "number")
 
 
 def parse_int(c: Column | str, strict: bool = False) -> Column:

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parse import parse_instant, parse_int, parse_mdy_date, parse_number
+from ledgerlens.functions.parse import (finite, parse_instant, parse_int, parse_mdy_date, parse_number,
+                                        parse_number_unchecked)
 
 AGE_MIN = 18
 AGE_MAX = 100
@@ -86,18 +87,40 @@ def transaction_columns(strict: bool = False) -> dict[str, Column]:
     }
 
 
-def _project(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    return df.select(*[e.alias(name) for name, e in exprs.items()])
+# Typed numeric columns: parsed once in a first projection, then checked for
+# finiteness (and strictness) in a second one, so the pattern match and cast
+# run once per row.  Catalyst keeps the two projections apart because the
+# parsed value is costly and referenced twice.
+_NUMBER_SOURCES = {"balance": "balance", "totalIncome": "totalIncome", "amount": "currencyAmount"}
+
+
+def _project(df: DataFrame, exprs: dict[str, Column], strict: bool = False) -> DataFrame:
+    numbers = {name: src for name, src in _NUMBER_SOURCES.items() if name in exprs and src in df.columns}
+    if not numbers:
+        return df.select(*[e.alias(name) for name, e in exprs.items()])
+    staged = df.select("*", *[parse_number_unchecked(src).alias(f"__num_{name}") for name, src in numbers.items()])
+    final = []
+    for name, e in exprs.items():
+        if name in numbers:
+            checked = finite(f"__num_{name}")
+            if strict:
+                raw = F.col(numbers[name])
+                checked = F.when(raw.isNotNull() & checked.isNull(),
+                                 F.raise_error(F.concat(F.lit("not a valid number: "), raw))).otherwise(checked)
+            final.append(checked.alias(name))
+        else:
+            final.append(e.alias(name))
+    return staged.select(*final)
 
 
 def conform_accounts(accounts: DataFrame, strict: bool = False) -> DataFrame:
     """silver_accounts: branch as int, open date as date, balance as double; iban dropped."""
-    return _project(accounts, account_columns(strict))
+    return _project(accounts, account_columns(strict), strict)
 
 
 def conform_customers(customers: DataFrame, as_of: dt.date | str, strict: bool = False) -> DataFrame:
     """silver_customers: birth date, age, income as double, province renamed."""
-    return _project(customers, customer_columns(as_of, strict))
+    return _project(customers, customer_columns(as_of, strict), strict)
 
 
 def customer_age(customers: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -108,4 +131,4 @@ def customer_age(customers: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 def conform_transactions(transactions: DataFrame, strict: bool = False) -> DataFrame:
     """silver_transactions: amount as double, origination time as a UTC instant."""
-    return _project(transactions, transaction_columns(strict))
+    return _project(transactions, transaction_columns(strict), strict)

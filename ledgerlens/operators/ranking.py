@@ -107,15 +107,20 @@ def sample_cut_points(keyed: DataFrame, n: int, pieces: int, sample_rows: int,
 
 def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
                 rows_per_bucket: int = 500_000, max_buckets: int = 4096,
-                sample_rows: int = 100_000) -> DataFrame:
+                sample_rows: int = 100_000, n: int | None = None) -> DataFrame:
     """Adds ``rank_col``: the exact 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets.
+    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets; a
+    frame of at most ``rows_per_bucket`` rows is one bucket and needs neither
+    the sample nor the bucket counts.  Pass ``n`` when the row count is known.
     """
     keyed = df.withColumn(_KEY, _ascending_key(df, order))
-    n = keyed.count()
+    n = keyed.count() if n is None else n
     pieces = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    if pieces == 1:
+        single = Window.partitionBy(F.lit(0)).orderBy(F.col(_KEY).asc())
+        return keyed.withColumn(rank_col, F.row_number().over(single).cast("bigint")).drop(_KEY)
     key_type = keyed.schema[_KEY].dataType
     cuts = [_literal(c, key_type) for c in sample_cut_points(keyed, n, pieces, sample_rows)]
     bucketed = keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), cuts))

@@ -41,7 +41,7 @@ def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, **ra
                                   ("frequency", "f_score", False),
                                   ("monetary", "m_score", False)):
         rank_col = f"__rank_{score}"
-        scored = global_rank(scored, _score_order(metric, key), rank_col, **rank_options)
+        scored = global_rank(scored, _score_order(metric, key), rank_col, n=n, **rank_options)
         tile = tile_of_rank(F.col(rank_col), n, tiles)
         scored = scored.withColumn(score, (F.lit(tiles + 1) - tile if invert else tile).cast("int")) \
                        .drop(rank_col)

@@ -69,7 +69,7 @@ class ClusterRun:
     model: cl.ClusterModel
 
     @classmethod
-    def fit(cls, snapshot: DataFrame, k: int = 5, seed: int = 42, fit_partitions: int = 32) -> "ClusterRun":
+    def fit(cls, snapshot: DataFrame, k: int = 5, seed: int = 42, fit_partitions: int | None = None) -> "ClusterRun":
         snapshot = materialize(snapshot)
         standardized = materialize(cl.standardize(snapshot, complete_only=False))
         complete = standardized.where(F.col(cl.Z_FEATURES[0]).isNotNull())

@@ -13,6 +13,7 @@ from ledgerlens.operators.reports import describe, histogram, monthly_series, ro
 from ledgerlens.plans import gold
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
+from ledgerlens.session import materialize
 
 RFM_MEASURES = ["recency_days", "frequency", "monetary", "avg_txn_amount"]
 
@@ -76,8 +77,10 @@ def approx_branch_summary(spark: SparkSession, bronze_dir: str, relative_error:
     their own (few) rows, which makes small counts exact.
     """
     layers = Layers(spark, bronze_dir)
-    activity = enriched_activity(layers.transactions, layers.accounts).select(
-        "branchNumber", "customerId", "accountId", "rows", "amount_sum", "amount_n")
+    # One row per account row: read by the sketch pass and the exact pass, so
+    # it is written once instead of re-reading the transactions for each.
+    activity = materialize(enriched_activity(layers.transactions, layers.accounts).select(
+        "branchNumber", "customerId", "accountId", "rows", "amount_sum", "amount_n"))
     per_branch = activity.groupBy("branchNumber").agg(
         F.approx_count_distinct("customerId", relative_error).alias("est_customers"),
         F.approx_count_distinct("accountId", relative_error).alias("est_accounts"),
