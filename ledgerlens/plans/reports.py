@@ -67,14 +67,16 @@ def rfm_histogram(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = D
     return histogram(rfm, ["recency_days", "frequency", "monetary"], bins).orderBy("metric", "bin")
 
 
-def approx_branch_summary(spark: SparkSession, bronze_dir: str, relative_error: float = 0.01,
+def approx_branch_summary(spark: SparkSession, bronze_dir: str, relative_error: float = 0.02,
                           exact_below: int = 150) -> DataFrame:
     """Branch summary with sketched distinct counts; other columns exact.
 
     ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-    branch, so no shuffle of customer or account ids is needed.  Branches
-    whose estimate is under ``exact_below`` are then counted exactly over
-    their own (few) rows, which makes small counts exact.
+    branch, so no shuffle of customer or account ids is needed.  At the
+    default 2% setting the sketch has 4,096 registers (about 1.6% standard
+    error), so an estimate is within 5% of the truth with probability well
+    above 0.95.  Branches whose estimate is under ``exact_below`` are then
+    counted exactly over their own (few) rows, which makes small counts exact.
     """
     layers = Layers(spark, bronze_dir)
     # One row per account row: read by the sketch pass and the exact pass, so

@@ -74,3 +74,16 @@ def test_approximate_tiles_are_monotone_and_close(spark):
     assert joined.where("t <> e").count() == 0
     by_value = joined.groupBy("v").agg(F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("v").collect()
     assert all(a.hi <= b.lo for a, b in zip(by_value, by_value[1:]))
+
+
+def test_approx_branch_summary_bounds(spark, sf01):
+    from ledgerlens.plans import gold, reports
+    exact = {r.branchNumber: r for r in gold.branch_summary(spark, sf01).collect()}
+    approx = {r.branchNumber: r for r in reports.approx_branch_summary(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for b, e in exact.items():
+        a = approx[b]
+        assert (a.transactions, a.total_amount) == (e.transactions, e.total_amount)
+        for col in ("customers", "accounts"):
+            true, est = e[col], a[col]
+            assert est == true if true < 100 else abs(est - true) <= 0.05 * true
