@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, reports, segments, silver
+from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, reports, segments, silver, spend
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -61,6 +61,8 @@ CASES = [
     (clusters.rfm_snapshot, clusters.RFM_SNAPSHOT_SQL),
     (clusters.top_customers_snapshot, clusters.TOP_CUSTOMERS_SNAPSHOT_SQL),
     (clusters.rfm_standardized, clusters.RFM_STANDARDIZED_SQL),
+    (spend.merchant_activity, spend.MERCHANT_ACTIVITY_SQL),
+    (spend.category_spend, spend.CATEGORY_SPEND_SQL),
 ]
 
 BUILD_CASES = [
