@@ -26,7 +26,7 @@ from ledgerlens.operators.enrich import account_lookup
 from ledgerlens.plans._common import DEFAULT_AS_OF
 from ledgerlens.sources.bronze import BronzeSource
 from ledgerlens.sources.tables import TableStore
-from ledgerlens.streaming.sources import stream_checkpoint, typed_transaction_stream
+from ledgerlens.streaming.sources import default_stream_store, stream_checkpoint, typed_transaction_stream
 
 def _measures() -> list:
     return [F.max("txn_time").alias("last_time"), F.count(F.lit(1)).alias("rows"),
@@ -121,27 +121,22 @@ def _finish(query: StreamingQuery, store: TableStore, table: str) -> DataFrame:
     return store.read(table).drop("key_bucket")
 
 
-def stream_store(spark: SparkSession) -> TableStore:
-    """Default home of stream-maintained tables: their own database, apart from batch builds."""
-    return TableStore(spark, database="ledgerlens_stream")
-
-
 def stream_monthly_trend(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
                          table: str = "gold_monthly_trend") -> DataFrame:
     """Run the monthly-trend stream over all available files; return the table."""
-    store = store or stream_store(spark)
+    store = store or default_stream_store(spark, bronze_dir)
     return _finish(start_monthly_trend(spark, bronze_dir, store, table), store, table)
 
 
 def stream_customer_rfm(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                         store: TableStore | None = None, table: str = "gold_customer_rfm") -> DataFrame:
     """Run the customer-RFM stream over all available files; return the table."""
-    store = store or stream_store(spark)
+    store = store or default_stream_store(spark, bronze_dir)
     return _finish(start_customer_rfm(spark, bronze_dir, store, as_of, table), store, table)
 
 
 def stream_branch_summary(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
                           table: str = "gold_branch_summary") -> DataFrame:
     """Run the branch-summary stream over all available files; return the table."""
-    store = store or stream_store(spark)
+    store = store or default_stream_store(spark, bronze_dir)
     return _finish(start_branch_summary(spark, bronze_dir, store, table), store, table)

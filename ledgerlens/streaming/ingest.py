@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.tables import TableStore
-from ledgerlens.streaming.sources import stream_checkpoint, typed_transaction_stream
+from ledgerlens.streaming.sources import default_stream_store, stream_checkpoint, typed_transaction_stream
 
 
 def start_ingest(spark: SparkSession, bronze_dir: str, store: TableStore, table: str = "silver_transactions",
@@ -32,11 +32,11 @@ def transactions_stream_ingest(spark: SparkSession, bronze_dir: str, store: Tabl
     """Ingest all available raw transaction files, then return the typed table.
 
     Reading the sink folder goes through the sink's commit log, so only
-    committed rows are visible.  By default the table lives in its own
-    ``ledgerlens_stream`` database: a folder fed by the file sink must not
-    also be overwritten by a batch build.
+    committed rows are visible.  By default the table lives in a stream
+    database of its own (see ``default_stream_store``): a folder fed by the
+    file sink must not also be overwritten by a batch build.
     """
-    store = store or TableStore(spark, database="ledgerlens_stream")
+    store = store or default_stream_store(spark, bronze_dir)
     start_ingest(spark, bronze_dir, store, table).awaitTermination()
     if not store.exists(table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.qualified(table)} USING parquet "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,17 @@ def typed_transaction_stream(spark: SparkSession, bronze_dir: str, **options) ->
     return conform_transactions(raw_transaction_stream(spark, bronze_dir, **options))
 
 
+def default_stream_store(spark: SparkSession, bronze_dir: str) -> TableStore:
+    """Default home of the tables a stream over ``bronze_dir`` maintains.
+
+    Stream-fed tables never share a folder with batch builds, and streams over
+    different source folders never share state: the database name carries a
+    short digest of the source path.
+    """
+    digest = hashlib.sha1(bronze_dir.rstrip("/").encode()).hexdigest()[:8]
+    return TableStore(spark, database=f"ledgerlens_stream_{digest}")
+
+
 def stream_checkpoint(store: TableStore, name: str) -> str:
     """Checkpoint folder of a stream, kept beside the tables it maintains.
 
