@@ -106,14 +106,16 @@ def sample_cut_points(keyed: DataFrame, n: int, pieces: int, sample_rows: int,
 
 
 def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
-                rows_per_bucket: int = 500_000, max_buckets: int = 4096,
+                rows_per_bucket: int = 200_000, max_buckets: int = 4096,
                 sample_rows: int = 100_000, n: int | None = None) -> DataFrame:
     """Adds ``rank_col``: the exact 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets; a
-    frame of at most ``rows_per_bucket`` rows is one bucket and needs neither
-    the sample nor the bucket counts.  Pass ``n`` when the row count is known.
+    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets, so
+    no window partition holds more than about ``rows_per_bucket`` rows
+    (bucket balance depends on the sample).  A frame of at most
+    ``rows_per_bucket`` rows is one bucket and needs neither the sample nor
+    the bucket counts.  Pass ``n`` when the row count is known.
     """
     keyed = df.withColumn(_KEY, _ascending_key(df, order))
     n = keyed.count() if n is None else n
