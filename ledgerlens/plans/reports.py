@@ -31,7 +31,9 @@ def monthly_volume_series(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def branch_ranking(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """All branches with rank 1..n by unrounded total (NULL last), ties by branch."""
-    summary = gold.branch_summary(spark, bronze_dir)
+    # Counted, then ranked: materialize the (small) summary so the
+    # transactions are aggregated once.
+    summary = materialize(gold.branch_summary(spark, bronze_dir))
     ranked = global_rank(summary, gold.TOP_BRANCHES, "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int")).orderBy("rank")
 
@@ -63,7 +65,8 @@ def rfm_summary(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEF
 def rfm_histogram(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                   bins: int = 30) -> DataFrame:
     """30 equal-width bins of recency, frequency and monetary over customers."""
-    rfm = gold.customer_rfm(spark, bronze_dir, as_of)
+    # Read for the bin edges and again for the counts: materialize it once.
+    rfm = materialize(gold.customer_rfm(spark, bronze_dir, as_of))
     return histogram(rfm, ["recency_days", "frequency", "monetary"], bins).orderBy("metric", "bin")
 
 
