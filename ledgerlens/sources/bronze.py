@@ -72,3 +72,19 @@ class BronzeSource:
 
     def transactions(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "transactions")
+
+
+def attach_raw_tables(spark: SparkSession, source: BronzeSource, database: str = "bronze") -> list[str]:
+    """Register the raw files as external catalog tables ``{database}.bronze_*``.
+
+    Nothing is copied: each table points at the delivered files and carries
+    the declared schema.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for entity, (table, schema) in RAW_TABLES.items():
+        qualified = f"`{database}`.`{table}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{table}", path=source.path(entity), source="parquet", schema=schema)
+        names.append(f"{database}.{table}")
+    return names

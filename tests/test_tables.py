@@ -64,3 +64,12 @@ def test_upsert_into_new_buckets(spark, store):
     store.publish_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), "fresh", "k")
     table = store.upsert(spark.createDataFrame([("zz", 2), ("q", 3)], "k string, v int"), "fresh", "k")
     assert sorted(map(tuple, table.collect())) == [("a", 1), ("q", 3), ("zz", 2)]
+
+
+def test_table_scan_and_publish(spark, sf001, store):
+    from ledgerlens.plans import catalog, silver
+    from tests.compare import assert_same_rows
+    scanned = catalog.table_scan(spark, sf001)
+    assert scanned.count() == spark.read.parquet(f"{sf001}/bronze_accounts.parquet").count()
+    published = catalog.table_publish(spark, sf001, store=store)
+    assert_same_rows(published.collect(), silver.silver_accounts(spark, sf001).collect())
