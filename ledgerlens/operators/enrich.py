@@ -40,17 +40,39 @@ def account_lookup(accounts: DataFrame) -> DataFrame:
                            "branchNumber", F.col("type").alias("accountType"))
 
 
+def weighted(lookup: DataFrame, key: str) -> DataFrame:
+    """Identical rows of ``lookup`` collapsed into one with a ``__copies`` count.
+
+    Rows with a NULL ``key`` match nothing and are dropped.  Joining the
+    collapsed rows and then repeating each output row ``__copies`` times
+    (``repeat_copies``) gives exactly the rows of the plain join, but the
+    shuffle never carries the copies of a repeated parent row, however many
+    there are: they are combined on the map side.
+    """
+    return lookup.where(F.col(key).isNotNull()).groupBy(*lookup.columns).agg(
+        F.count(F.lit(1)).alias("__copies"))
+
+
+def repeat_copies(joined: DataFrame, outer: bool = False) -> DataFrame:
+    """Repeat each joined row by its ``__copies`` weight (unmatched rows once, if ``outer``)."""
+    times = F.sequence(F.lit(1), F.col("__copies").cast("int"))
+    repeated = F.explode_outer(times) if outer else F.explode(times)
+    return joined.withColumn("__copy", repeated).drop("__copy", "__copies")
+
+
 def enrich(transactions: DataFrame, accounts: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """tx_enriched: customer, branch and account type on each matched transaction."""
-    joined = salted_join(transactions, account_lookup(accounts), "accountId", _ACCOUNT_KEY, "inner", hot)
-    return joined.select(*ENRICHED_COLUMNS)
+    lookup = weighted(account_lookup(accounts), _ACCOUNT_KEY)
+    joined = salted_join(transactions, lookup, "accountId", _ACCOUNT_KEY, "inner", hot)
+    return repeat_copies(joined).select(*ENRICHED_COLUMNS)
 
 
 def attach_customer(transactions: DataFrame, accounts: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """tx_with_customer: every transaction with its account's customer; unmatched get NULL."""
-    lookup = accounts.select(F.col("id").alias(_ACCOUNT_KEY), F.col("cust_id").alias("customerId"))
+    lookup = weighted(accounts.select(F.col("id").alias(_ACCOUNT_KEY), F.col("cust_id").alias("customerId")),
+                      _ACCOUNT_KEY)
     joined = salted_join(transactions, lookup, "accountId", _ACCOUNT_KEY, "left", hot)
-    return joined.select(*WITH_CUSTOMER_COLUMNS)
+    return repeat_copies(joined, outer=True).select(*WITH_CUSTOMER_COLUMNS)
 
 
 def tx_features(with_customer: DataFrame) -> DataFrame:
@@ -102,6 +124,7 @@ def enriched_activity(transactions: DataFrame, accounts: DataFrame, by_month: bo
     grouping of these rows equals the same aggregate over ``enrich`` rows.
     """
     activity = account_activity(transactions, by_month, timed_only)
-    joined = activity.join(account_lookup(accounts), F.col("accountId") == F.col(_ACCOUNT_KEY), "inner")
+    lookup = weighted(account_lookup(accounts), _ACCOUNT_KEY)
+    joined = repeat_copies(activity.join(lookup, F.col("accountId") == F.col(_ACCOUNT_KEY), "inner"))
     month = ["month"] if by_month else []
     return joined.select("customerId", "branchNumber", "accountId", *month, *ACTIVITY_MEASURES)

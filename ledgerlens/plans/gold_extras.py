@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum
+from ledgerlens.operators.enrich import repeat_copies, weighted
 from ledgerlens.operators.joins import salted_join
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
@@ -92,10 +93,10 @@ def customer_360(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
     layers = Layers(spark, bronze_dir, as_of)
     segments = rfm_segments(spark, bronze_dir, as_of).select(
         "customerId", "segment", "r_score", "f_score", "m_score", "monetary")
-    profile = layers.customers.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("__profile_id"), "type", "province", "age")
-    return (segments.join(profile, F.col("customerId") == F.col("__profile_id"), "left")
-            .drop("__profile_id"))
+    profile = weighted(layers.customers.select(F.col("id").alias("__profile_id"), "type", "province", "age"),
+                       "__profile_id")
+    joined = segments.join(profile, F.col("customerId") == F.col("__profile_id"), "left")
+    return repeat_copies(joined, outer=True).drop("__profile_id")
 
 
 

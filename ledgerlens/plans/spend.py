@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY_TYPE, exact_sum, mean_of_sum
-from ledgerlens.operators.enrich import account_lookup
+from ledgerlens.operators.enrich import account_lookup, repeat_copies, weighted
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import Layers
 
@@ -25,8 +25,9 @@ def _per_account(tx: DataFrame, key: str) -> DataFrame:
 
 
 def _joined(partials: DataFrame, accounts: DataFrame) -> DataFrame:
-    lookup = account_lookup(accounts).select("__account_id", "customerId")
-    return partials.join(lookup, F.col("accountId") == F.col("__account_id"), "inner").drop("__account_id")
+    lookup = weighted(account_lookup(accounts).select("__account_id", "customerId"), "__account_id")
+    joined = partials.join(lookup, F.col("accountId") == F.col("__account_id"), "inner")
+    return repeat_copies(joined).drop("__account_id")
 
 
 def merchant_activity(spark: SparkSession, bronze_dir: str) -> DataFrame:

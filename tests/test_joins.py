@@ -33,3 +33,17 @@ def test_salted_join_equals_plain_join(sides, how):
     got = salted_join(left, right, "k", "rk", how, hot)
     plain = left.join(right, F.col("k") == F.col("rk"), how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_repeated_parent_rows_multiply_exactly(spark):
+    from tests.fixtures import account, txn, write_bronze
+    from ledgerlens.plans import clusters, gold
+    # Made-up account delivered 50 times, plus one delivered with a different customer.
+    accounts = [account("A1", "C1", "1")] * 50 + [account("A1", "C2", "1"), account("A2", "C3", "2")]
+    transactions = [txn("A1", "1.00", "2021-01-01 00:00:00")] * 3 + [txn("A2", "2.00", "2021-01-02 00:00:00"),
+                                                                     txn("A9", "5.00", None)]
+    folder = write_bronze(spark, [], accounts, transactions)
+    assert gold.tx_enriched(spark, folder, view_name=None).count() == 3 * 51 + 1
+    rfm = {r.customerId: (r.frequency, r.monetary) for r in gold.customer_rfm(spark, folder).collect()}
+    assert rfm == {"C1": (150, 150.0), "C2": (3, 3.0), "C3": (1, 2.0)}
+    assert clusters.tx_with_customer(spark, folder).count() == 3 * 51 + 1 + 1
