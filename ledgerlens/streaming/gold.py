@@ -1,8 +1,8 @@
 """Gold tables maintained from the transaction stream.
 
 Each stream is typed, joined to the static typed accounts (a stream-static
-inner join, as in the batch enrichment), and aggregated by its key with
-Spark's state store.  In update mode every micro-batch emits the complete
+inner join, as in the batch enrichment, with hot accounts salted), and
+aggregated by its key with Spark's state store.  In update mode every micro-batch emits the complete
 current aggregate of each key it touched; ``foreachBatch`` upserts those rows
 into the gold table.  Because rows carry full values rather than deltas, a
 micro-batch replayed after a failure rewrites the same values: restarts never
@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.dates import utc_date, utc_month_start
 from ledgerlens.functions.money import exact_sum, mean_of_sum
 from ledgerlens.operators.conform import as_date_literal, conform_accounts
-from ledgerlens.operators.enrich import account_lookup
+from ledgerlens.operators.enrich import account_lookup, repeat_copies, weighted
+from ledgerlens.operators.joins import HotKeys, detect_hot_keys, salted_join
 from ledgerlens.plans._common import DEFAULT_AS_OF
 from ledgerlens.sources.bronze import BronzeSource
 from ledgerlens.sources.tables import TableStore
@@ -33,13 +34,23 @@ def _measures() -> list:
             exact_sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n")]
 
 
-def enriched_stream(spark: SparkSession, bronze_dir: str, accounts: DataFrame | None = None) -> DataFrame:
-    """Typed transaction stream joined to the static typed accounts (orphans dropped)."""
+def enriched_stream(spark: SparkSession, bronze_dir: str, accounts: DataFrame | None = None,
+                    hot: HotKeys | None = None) -> DataFrame:
+    """Typed transaction stream joined to the static typed accounts (orphans dropped).
+
+    Hot account ids are taken from the files present when the stream starts
+    (or passed in); their rows are salted across tasks in every micro-batch,
+    and repeated account records are joined once with a weight.
+    """
+    source = BronzeSource(bronze_dir)
     if accounts is None:
-        accounts = conform_accounts(BronzeSource(bronze_dir).accounts(spark))
+        accounts = conform_accounts(source.accounts(spark))
+    if hot is None:
+        hot = detect_hot_keys(source.transactions(spark), "accountId")
     tx = typed_transaction_stream(spark, bronze_dir).where(F.col("accountId").isNotNull())
-    lookup = account_lookup(accounts).where(F.col("__account_id").isNotNull())
-    return tx.join(lookup, F.col("accountId") == F.col("__account_id"), "inner").drop("__account_id")
+    lookup = weighted(account_lookup(accounts), "__account_id")
+    joined = salted_join(tx, lookup, "accountId", "__account_id", "inner", hot)
+    return repeat_copies(joined).drop("__account_id")
 
 
 def _run(aggregated: DataFrame, name: str, store: TableStore, on_batch, available_now: bool) -> StreamingQuery:
