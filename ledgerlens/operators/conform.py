@@ -19,16 +19,6 @@ AGE_MIN = 18
 AGE_MAX = 100
 DAYS_PER_YEAR = 365
 
-SILVER_ACCOUNTS_COLUMNS = ["branchNumber", "type", "openDate", "id", "balance", "currency", "cust_id"]
-SILVER_CUSTOMERS_COLUMNS = [
-    "id", "type", "gender", "birthDate", "age", "workActivity", "occupationIndustry",
-    "totalIncome", "relationshipStatus", "habitationStatus", "province",
-    "schoolAttendance", "schools"]
-SILVER_TRANSACTIONS_COLUMNS = [
-    "accountId", "description", "amount", "txn_time", "categoryTags",
-    "locationRegion", "locationCity", "merchantId"]
-
-
 def as_date_literal(as_of: dt.date | str) -> Column:
     """A run date as a literal, so Catalyst folds it into every expression."""
     if isinstance(as_of, str):

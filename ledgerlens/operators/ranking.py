@@ -106,14 +106,16 @@ def sample_cut_points(keyed: DataFrame, n: int, pieces: int, sample_rows: int,
 
 
 def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
-                rows_per_bucket: int = 200_000, max_buckets: int = 4096,
+                rows_per_bucket: int = 200_000, max_buckets: int = 1024,
                 sample_rows: int = 100_000, n: int | None = None) -> DataFrame:
     """Adds ``rank_col``: the exact 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets, so
-    no window partition holds more than about ``rows_per_bucket`` rows
-    (bucket balance depends on the sample).  A frame of at most
+    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets
+    (at most ``max_buckets``, which keeps the bucket expression a comparison
+    tree of modest size), so a window partition holds about
+    ``max(rows_per_bucket, n / max_buckets)`` rows; balance depends only on
+    the sample.  A frame of at most
     ``rows_per_bucket`` rows is one bucket and needs neither the sample nor
     the bucket counts.  Pass ``n`` when the row count is known.
     """
@@ -166,7 +168,3 @@ def approximate_tiles(df: DataFrame, order: Sequence[OrderBy], tile_col: str, ti
     cuts = [_literal(c, key_type) for c in cuts_raw]
     tile = (_bucket_expr(F.col(_KEY), cuts) + 1).cast("int") if cuts else F.lit(1)
     return keyed.withColumn(tile_col, tile).drop(_KEY)
-
-
-def order_columns(order: Sequence[OrderBy]) -> list[Column]:
-    return _sort_columns(order)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.enrich import enrich, enriched_activity
 from ledgerlens.operators.kpi import branch_summary as _branch_summary
