@@ -1,7 +1,7 @@
 """Reference SQL building blocks in the DuckDB dialect.
 
-The reference SQL of a job restates its contract independently of Spark, so
-tests can compare the two on the same Parquet files.  These fragments spell
+The reference SQL of a job states what the job returns independently of
+Spark, so tests can compare the two on the same Parquet files.  These fragments spell
 out the parsing rules of the typed layer; views named after the raw tables
 (``bronze_accounts``, ``bronze_customers``, ``bronze_transactions``) are
 expected to exist.
