@@ -74,12 +74,16 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
 
 def audit_rows(table_name: str, df: DataFrame, *, null_columns: Sequence[str] = (),
                duplicate_key: str | None = None,
-               orphan_of: tuple[DataFrame, str, str] | None = None,
-               hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+               orphan_of: tuple[DataFrame, str, str] | None = None) -> DataFrame:
     """Long audit rows (table_name, check, column_name, value) for one table.
 
-    Row count and NULL counts share one aggregate over a single scan; the
-    duplicate and orphan checks each add one aggregate.
+    Row count and NULL counts share one aggregate over a single scan.  The
+    duplicate and orphan checks only need counts, so they share a second
+    scan: rows are counted per duplicate key and per foreign key in one
+    grouping-sets aggregate (a hot key collapses on the map side), and the
+    per-key counts, not the rows, are anti-joined with the distinct parent
+    keys.  NULL keys form one group each: several NULL ids are one duplicate
+    group, and NULL foreign keys are orphans.
     """
     counts = [F.count(F.lit(1)).alias("row_count")] + [
         null_count(c).alias(f"n{i}") for i, c in enumerate(null_columns)]
@@ -89,17 +93,30 @@ def audit_rows(table_name: str, df: DataFrame, *, null_columns: Sequence[str] =
     pairs += [F.struct(F.lit("null_count").alias("check"), F.lit(c).alias("column_name"),
                        F.col(f"n{i}").alias("value")) for i, c in enumerate(null_columns)]
     out = base.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
-    if duplicate_key is not None:
-        dup = (duplicate_keys(df.select(duplicate_key), duplicate_key)
-               .agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("value"))
-               .select(F.lit("duplicate_ids").alias("check"), F.lit(duplicate_key).alias("column_name"), "value"))
-        out = out.unionByName(dup)
-    if orphan_of is not None:
-        parent, fk, pk = orphan_of
-        orph = (orphans(df.select(fk), parent, fk, pk, hot)
-                .agg(F.count(F.lit(1)).alias("value"))
-                .select(F.lit("orphans").alias("check"), F.lit(fk).alias("column_name"), "value"))
-        out = out.unionByName(orph)
+    keys = [k for k in (duplicate_key, orphan_of[1] if orphan_of else None) if k is not None]
+    if keys:
+        per_key = (df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+                   .groupingSets([[f"__k{i}"] for i in range(len(keys))], *[f"__k{i}" for i in range(len(keys))])
+                   .agg(F.grouping_id().alias("__set"), F.count(F.lit(1)).alias("cnt")))
+        full = (1 << len(keys)) - 1
+
+        def key_set(i: int) -> DataFrame:
+            # grouping_id has a 0 bit for the grouped key (leftmost key = highest bit).
+            gid = full & ~(1 << (len(keys) - 1 - i))
+            return per_key.where(F.col("__set") == gid).select(F.col(f"__k{i}").alias("k"), "cnt")
+
+        if duplicate_key is not None:
+            dup = (key_set(0).where(F.col("cnt") > 1)
+                   .agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("value"))
+                   .select(F.lit("duplicate_ids").alias("check"), F.lit(duplicate_key).alias("column_name"), "value"))
+            out = out.unionByName(dup)
+        if orphan_of is not None:
+            parent, fk, pk = orphan_of
+            parent_keys = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+            unmatched = key_set(len(keys) - 1).join(parent_keys, F.col("k") == F.col("__pk"), "left_anti")
+            orph = (unmatched.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("value"))
+                    .select(F.lit("orphans").alias("check"), F.lit(fk).alias("column_name"), "value"))
+            out = out.unionByName(orph)
     return out.select(F.lit(table_name).alias("table_name"), "check", "column_name",
                       F.col("value").cast("bigint").alias("value"))
 

@@ -106,7 +106,7 @@ def bronze_audit(spark: SparkSession, bronze_dir: str, store: TableStore | None
                    orphan_of=(cus, "cust_id", "id")),
         audit_rows("customers", cus, null_columns=CUSTOMERS_SCHEMA.fieldNames(), duplicate_key="id"),
         audit_rows("transactions", tx, null_columns=TRANSACTIONS_SCHEMA.fieldNames(),
-                   orphan_of=(acc, "accountId", "id"), hot=layers.hot_accounts()),
+                   orphan_of=(acc, "accountId", "id")),
     ])
     return (store or TableStore(spark)).publish(report, table)
 
@@ -183,7 +183,7 @@ def silver_audit(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
                    orphan_of=(cus.select("id"), "cust_id", "id")),
         audit_rows("customers", cus, null_columns=["id", "age", "totalIncome"]),
         audit_rows("transactions", tx, null_columns=["accountId", "amount", "txn_time"],
-                   orphan_of=(acc.select("id"), "accountId", "id"), hot=layers.hot_accounts()),
+                   orphan_of=(acc.select("id"), "accountId", "id")),
     ])
     return (store or TableStore(spark)).publish(report, table)
 

@@ -85,8 +85,11 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", BUILD_CASES, ids=[c[0].__name__ for c in BUILD_CASES])
-def test_builds_match_reference_sql(spark, sf01, store, job, sql):
-    got = job(spark, sf01, store=store).collect()
-    _, expected = duckdb_rows(sql, sf01)
+def test_builds_match_reference_sql(spark, data_root, store, folder, job, sql):
+    import os
+    data_dir = os.path.join(data_root, folder)
+    got = job(spark, data_dir, store=store).collect()
+    _, expected = duckdb_rows(sql, data_dir)
     assert_same_rows(got, expected)
