@@ -1,10 +1,11 @@
 """Merging a new batch of transactions into customer RFM without a rebuild.
 
 RFM is kept as additive state per customer (latest time, rows, exact amount
-sum, non-NULL amount count) in ``{table}_state``; the published RFM columns
-are derived from it.  A batch is reduced to the same state per customer,
-combined with the stored state of those customers only, and upserted by
-customer (only the hash buckets holding those customers are rewritten).
+sum, non-NULL amount count) in ``{table}_state``; the RFM columns are derived
+from it.  A batch is reduced to the same state per customer, combined with
+the stored state of those customers only, and both the state and the RFM
+table are upserted by customer (only the hash buckets holding those
+customers are rewritten).
 Applied batch ids are recorded, so merging the same batch twice changes
 nothing.
 """
@@ -21,6 +22,7 @@ from ledgerlens.functions.money import MONEY_TYPE, mean_of_sum
 from ledgerlens.operators.conform import as_date_literal
 from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import TableStore
 
 STATE_COLUMNS = ["customerId", "last_time", "rows", "amount_sum", "amount_n"]
@@ -52,12 +54,17 @@ def _applied(store: TableStore, ledger: str) -> set[str]:
 
 
 def merge_rfm_batch(store: TableStore, batch_activity: DataFrame, batch_id: str,
-                    table: str = "gold_customer_rfm") -> DataFrame:
-    """Merge one batch (as activity rows) into the RFM state; idempotent per ``batch_id``."""
+                    as_of: dt.date | str = DEFAULT_AS_OF, table: str = "gold_customer_rfm") -> DataFrame:
+    """Merge one batch (as activity rows) into the RFM state and the RFM table.
+
+    The batch's customers get their combined state upserted into
+    ``{table}_state`` and their RFM row upserted into ``table``; other
+    customers' rows are not touched.  Idempotent per ``batch_id``.
+    """
     state_table, ledger = f"{table}_state", f"{table}_batches"
     spark = store.spark
     if batch_id in _applied(store, ledger):
-        return store.read(state_table).drop("key_bucket")
+        return store.read(table).drop("key_bucket")
     delta = rfm_state(batch_activity)
     if store.exists(state_table):
         known = store.read(state_table).select(*STATE_COLUMNS).alias("s")
@@ -73,10 +80,13 @@ def merge_rfm_batch(store: TableStore, batch_activity: DataFrame, batch_id: str,
                             (F.col("d.amount_n") + F.coalesce(F.col("s.amount_n"), F.lit(0))).alias("amount_n")))
     else:
         combined = delta
-    state = store.upsert(combined.select(*STATE_COLUMNS), state_table, "customerId")
+    # Materialized: the state upsert rewrites the table the combination was read from.
+    changed = materialize(combined.select(*STATE_COLUMNS))
+    store.upsert(changed, state_table, "customerId")
+    result = store.upsert(rfm_from_state(changed, as_of), table, "customerId")
     record = spark.createDataFrame([(batch_id,)], "batch_id string")
     record.write.mode("append").format("parquet").option("path", store.path(ledger)).saveAsTable(store.qualified(ledger))
-    return state
+    return result
 
 
 def customer_rfm_upsert(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -91,12 +101,11 @@ def customer_rfm_upsert(spark: SparkSession, bronze_dir: str, as_of: dt.date | s
     layers = Layers(spark, bronze_dir, as_of)
     tx, accounts = layers.transactions, layers.accounts
     before = F.col("txn_time") < F.lit(cutoff)
-    state_table = f"{table}_state"
-    initial = rfm_state(enriched_activity(tx.where(before), accounts))
-    store.publish_keyed(initial, state_table, "customerId")
+    initial = materialize(rfm_state(enriched_activity(tx.where(before), accounts)))
+    store.publish_keyed(initial, f"{table}_state", "customerId")
+    store.publish_keyed(rfm_from_state(initial, as_of), table, "customerId")
     store.publish(spark.createDataFrame([], "batch_id string"), f"{table}_batches")
     batch = enriched_activity(tx.where(~before | F.col("txn_time").isNull()), accounts)
     batch_id = f"from-{cutoff.isoformat()}"
-    merge_rfm_batch(store, batch, batch_id, table)
-    state = merge_rfm_batch(store, batch, batch_id, table)
-    return store.publish(rfm_from_state(state, as_of), table)
+    merge_rfm_batch(store, batch, batch_id, as_of, table)
+    return merge_rfm_batch(store, batch, batch_id, as_of, table)
