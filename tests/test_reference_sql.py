@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, reports, segments, silver, spend
+from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, profiles, reports, segments, silver, spend
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -63,6 +63,8 @@ CASES = [
     (clusters.rfm_standardized, clusters.RFM_STANDARDIZED_SQL),
     (spend.merchant_activity, spend.MERCHANT_ACTIVITY_SQL),
     (spend.category_spend, spend.CATEGORY_SPEND_SQL),
+    (profiles.province_normalization_audit, profiles.PROVINCE_NORMALIZATION_AUDIT_SQL),
+    (profiles.currency_exposure, profiles.CURRENCY_EXPOSURE_SQL),
 ]
 
 BUILD_CASES = [
