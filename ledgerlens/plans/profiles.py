@@ -7,13 +7,15 @@ each account currency (amounts are never converted between currencies).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum, mean_of_sum
 from ledgerlens.operators.enrich import account_activity, repeat_copies, weighted
 from ledgerlens.plans import _duckdb as _sql
-from ledgerlens.plans._common import Layers
+from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 
 # Canadian province and territory codes with their English and French names.
 PROVINCE_NAMES = {
@@ -102,3 +104,28 @@ m AS (SELECT a.ccy, count(*) AS transactions, sum(t.amount) AS total_amount, avg
 SELECT coalesce(b.ccy, m.ccy) AS currency, CAST(coalesce(b.accounts, 0) AS BIGINT) AS accounts, b.total_balance,
        CAST(coalesce(m.transactions, 0) AS BIGINT) AS transactions, m.total_amount, m.avg_amount
 FROM b FULL OUTER JOIN m ON b.ccy IS NOT DISTINCT FROM m.ccy"""
+
+
+def account_open_cohorts(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts per open-date year, product type and the owner's RFM segment.
+
+    Product type is normalized like other codes (case and spacing); accounts
+    whose owner has no segment (no transactions, or orphan accounts) fall
+    under a NULL segment.  Segments are joined once per customer id, so an
+    account row appears once.
+    """
+    from ledgerlens.plans.segments import rfm_segments
+    segments = rfm_segments(spark, bronze_dir, as_of).select(
+        F.col("customerId").alias("__owner"), "segment").where(F.col("__owner").isNotNull())
+    accounts = Layers(spark, bronze_dir).accounts.select(
+        F.year("openDate").alias("open_year"), F.lower(F.trim(F.col("type"))).alias("account_type"), "cust_id")
+    joined = accounts.join(segments, F.col("cust_id") == F.col("__owner"), "left")
+    return joined.groupBy("open_year", "account_type", "segment").agg(F.count(F.lit(1)).alias("accounts"))
+
+
+ACCOUNT_OPEN_COHORTS_SQL = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.RFM_SCORES) + """
+SELECT CAST(year(a.openDate) AS INTEGER) AS open_year, lower(trim(a.type)) AS account_type, s.segment,
+       CAST(count(*) AS BIGINT) AS accounts
+FROM silver_accounts a LEFT JOIN (SELECT customerId, segment FROM rfm_segments WHERE customerId IS NOT NULL) s
+  ON a.cust_id = s.customerId
+GROUP BY 1, 2, 3"""

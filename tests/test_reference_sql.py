@@ -65,6 +65,7 @@ CASES = [
     (spend.category_spend, spend.CATEGORY_SPEND_SQL),
     (profiles.province_normalization_audit, profiles.PROVINCE_NORMALIZATION_AUDIT_SQL),
     (profiles.currency_exposure, profiles.CURRENCY_EXPOSURE_SQL),
+    (profiles.account_open_cohorts, profiles.ACCOUNT_OPEN_COHORTS_SQL),
 ]
 
 BUILD_CASES = [
