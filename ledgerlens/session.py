@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC session clock (all dates and months are
-# UTC calendar units) and adaptive execution for shuffle sizing and skew.
+# Recommended settings: UTC session clock (dates and months are UTC calendar
+# units; the jobs do not depend on it, but displayed timestamps do), adaptive
+# execution for shuffle sizing and skew, and removal of checkpoint files once
+# the checkpointed data is no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
