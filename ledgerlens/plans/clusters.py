@@ -70,7 +70,8 @@ class ClusterRun:
 
     @classmethod
     def fit(cls, snapshot: DataFrame, k: int = 5, seed: int = 42, fit_partitions: int | None = None) -> "ClusterRun":
-        snapshot = materialize(snapshot)
+        # The snapshot's per-customer aggregate is already materialized; the
+        # standardized rows (read by the fit and by every report) are written once.
         standardized = materialize(cl.standardize(snapshot, complete_only=False))
         complete = standardized.where(F.col(cl.Z_FEATURES[0]).isNotNull())
         model = cl.fit_clusters(complete, k=k, seed=seed, fit_partitions=fit_partitions)
