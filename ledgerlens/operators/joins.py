@@ -25,11 +25,16 @@ _SALT = "__salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys that hold at least ``min_share`` of a column's rows, and a salt count."""
+    """Keys that hold at least ``min_share`` of a column's rows, and a salt count.
+
+    ``spread_nulls`` asks outer and anti joins to spread NULL keys (which all
+    hash alike) over ``salts`` tasks even when no key is hot.
+    """
 
     keys: tuple = ()
     shares: dict = field(default_factory=dict)
     salts: int = 1
+    spread_nulls: bool = True
 
     @property
     def empty(self) -> bool:
@@ -37,22 +42,26 @@ class HotKeys:
 
 
 NO_HOT_KEYS = HotKeys()
+# For inputs too small for skew to matter: a plain join.
+SMALL_INPUT = HotKeys(spread_nulls=False)
 
 
 def detect_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,
                     sample_rows: int = 2_000_000, target_partitions: int | None = None,
-                    max_salts: int = 512, seed: int = 7) -> HotKeys:
+                    max_salts: int = 512, seed: int = 7, min_rows: int = 5_000_000) -> HotKeys:
     """Find keys holding at least ``min_share`` of the rows of ``df``.
 
     Reads the key column only.  The sample is sized to about ``sample_rows``
     rows, so at most ``1 / min_share`` keys come back to the driver.  The salt
     count spreads the hottest key over roughly its share of
     ``target_partitions`` (default: ``spark.sql.shuffle.partitions``).
+    Inputs of fewer than ``min_rows`` rows get ``SMALL_INPUT`` (no salting):
+    even their hottest key is a modest task.
     """
     keyed = df.select(F.col(key).alias("k"))
     total = keyed.count()
-    if total == 0:
-        return NO_HOT_KEYS
+    if total < max(min_rows, 1):
+        return SMALL_INPUT
     fraction = min(1.0, sample_rows / total)
     sampled = keyed.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else keyed
     expected = total * fraction
@@ -85,11 +94,11 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     names of both sides must not collide except through the caller's select.
     """
     lk, rk = F.col(left_key), F.col(right_key)
-    if hot.empty and how == "inner":
+    if hot.empty and (how == "inner" or not hot.spread_nulls):
         return left.join(right, lk == rk, how)
     if hot.empty:
         # Still spread NULL keys of the kept side over a few partitions.
-        hot = HotKeys((), {}, 8)
+        hot = HotKeys((), {}, max(hot.salts, 8))
     salted_left = left.withColumn(_SALT, _salt_for(lk, hot, seed))
     one = F.array(F.lit(0))
     copies = (F.when(rk.isin(list(hot.keys)), F.sequence(F.lit(0), F.lit(hot.salts - 1))).otherwise(one)

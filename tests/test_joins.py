@@ -22,14 +22,15 @@ def sides(spark):
 
 def test_detects_the_hot_key(sides):
     left, _ = sides
-    hot = detect_hot_keys(left, "k", min_share=0.2, target_partitions=8)
+    hot = detect_hot_keys(left, "k", min_share=0.2, target_partitions=8, min_rows=0)
     assert hot.keys == ("HOT",) and hot.salts >= 2
+    assert detect_hot_keys(left, "k", min_share=0.2).empty
 
 
+@pytest.mark.parametrize("hot", [HotKeys(("HOT",), {"HOT": 0.4}, 4), HotKeys(), HotKeys(spread_nulls=False)])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_salted_join_equals_plain_join(sides, how):
+def test_salted_join_equals_plain_join(sides, how, hot):
     left, right = sides
-    hot = HotKeys(("HOT",), {"HOT": 0.4}, 4)
     got = salted_join(left, right, "k", "rk", how, hot)
     plain = left.join(right, F.col("k") == F.col("rk"), how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
