@@ -47,18 +47,17 @@ def rfm_snapshot(activity: DataFrame, materialize_groups: bool = True) -> DataFr
     """RFM with recency from the newest time in the data (no run date).
 
     ``activity`` must hold only rows with a customer and a time.  The anchor
-    is a one-row aggregate joined back by broadcast.  The per-customer
-    aggregate feeds both the anchor and the result; it is materialized once
-    (one row per customer) so the transactions are read a single time.
+    is a scalar subquery over the per-customer aggregate.  That aggregate
+    feeds both the anchor and the result; it is materialized once (one row
+    per customer) so the transactions are read a single time.
     """
     timed = activity.where(F.col("customerId").isNotNull())
     grouped = timed.groupBy("customerId").agg(*_rolled())
     if materialize_groups:
         from ledgerlens.session import materialize
         grouped = materialize(grouped)
-    anchor = grouped.agg(F.max("last_time").alias("__anchor"))
-    with_anchor = grouped.crossJoin(F.broadcast(anchor))
-    return _rfm_select(with_anchor, utc_date("__anchor"))
+    anchor = grouped.agg(F.max("last_time").alias("anchor")).scalar()
+    return _rfm_select(grouped, utc_date(anchor))
 
 
 def branch_summary(activity: DataFrame) -> DataFrame:

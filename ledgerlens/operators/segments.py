@@ -127,11 +127,11 @@ def uplift(df: DataFrame, column: str = "total_spend", pct: float = 10,
 def segment_vs_overall(segments: DataFrame, rfm: DataFrame) -> DataFrame:
     """Segment mean spend (rounded) against the unrounded mean over all customers.
 
-    The overall mean is a one-row aggregate joined by broadcast, so the plan
-    stays lazy; it includes the NULL customer.
+    The overall mean is a scalar subquery, so the plan stays lazy; it
+    includes the NULL customer.
     """
     overall = rfm.agg(exact_sum("monetary").alias("__osum"), F.count("monetary").alias("__on"))
-    overall = overall.select(mean_of_sum(F.col("__osum"), F.col("__on")).alias("overall_avg_spend"))
+    overall_mean = overall.select(mean_of_sum(F.col("__osum"), F.col("__on")).alias("overall")).scalar()
     joined = _segment_money(segments, rfm)
     agg = joined.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -140,7 +140,7 @@ def segment_vs_overall(segments: DataFrame, rfm: DataFrame) -> DataFrame:
         "segment", "customers",
         round_half_up(F.when(F.col("__n") > 0, F.col("__sum") / F.col("__n"))).alias("avg_spend"),
         round_half_up(F.col("__sum")).alias("total_spend"))
-    both = per.crossJoin(F.broadcast(overall))
+    both = per.withColumn("overall_avg_spend", overall_mean)
     delta = round_half_up(F.col("avg_spend") - F.col("overall_avg_spend"))
     return both.select(
         "segment", "customers", "avg_spend", "total_spend", "overall_avg_spend",
