@@ -67,18 +67,25 @@ def transaction_quarantine(spark: SparkSession, bronze_dir: str, store: TableSto
                            quarantine_table: str = "silver_transactions_quarantine") -> DataFrame:
     """Split typed transactions into clean rows and a quarantine with a reason.
 
-    Both halves are written in one pass as one dataset partitioned by
-    ``load_status``; the two tables are that dataset's two partitions (the
-    clean table's ``reason`` is NULL).  Returns the quarantined rows.
+    Both halves are written in one pass, as one dataset partitioned by
+    ``reason``.  Clean rows (NULL reason) land in the default partition,
+    whose files hold exactly the typed columns: the clean table points there.
+    The quarantine table registers only the reason partitions.  Returns the
+    quarantined rows.
     """
     store = store or TableStore(spark)
-    flagged = flag_transactions(spark, bronze_dir).withColumn(
-        "load_status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    store.publish(flagged, "transaction_load", partition_by=["load_status"])
-    for table, status in ((clean_table, "clean"), (quarantine_table, "quarantine")):
-        spark.sql(f"DROP TABLE IF EXISTS {store.qualified(table)}")
-        spark.sql(f"CREATE TABLE {store.qualified(table)} USING parquet "
-                  f"LOCATION '{store.path('transaction_load')}/load_status={status}'")
+    flagged = flag_transactions(spark, bronze_dir)
+    base = store.path("transaction_load")
+    store.publish(flagged, "transaction_load", partition_by=["reason"])
+    clean, quarantine = store.qualified(clean_table), store.qualified(quarantine_table)
+    spark.sql(f"DROP TABLE IF EXISTS {clean}")
+    spark.sql(f"CREATE TABLE {clean} USING parquet LOCATION '{base}/reason=__HIVE_DEFAULT_PARTITION__'")
+    spark.sql(f"DROP TABLE IF EXISTS {quarantine}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields)
+    spark.sql(f"CREATE TABLE {quarantine} ({columns}) USING parquet PARTITIONED BY (reason) LOCATION '{base}'")
+    for reason in QUARANTINE_REASONS:
+        spark.sql(f"ALTER TABLE {quarantine} ADD IF NOT EXISTS PARTITION (reason='{reason}') "
+                  f"LOCATION '{base}/reason={reason}'")
     return store.read(quarantine_table)
 
 

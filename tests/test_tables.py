@@ -73,3 +73,14 @@ def test_table_scan_and_publish(spark, sf001, store):
     assert scanned.count() == spark.read.parquet(f"{sf001}/bronze_accounts.parquet").count()
     published = catalog.table_publish(spark, sf001, store=store)
     assert_same_rows(published.collect(), silver.silver_accounts(spark, sf001).collect())
+
+
+def test_quarantine_split_is_complete(spark, sf001, store):
+    from ledgerlens.plans import gold_extras, silver
+    typed = silver.silver_transactions(spark, sf001)
+    quarantined = gold_extras.transaction_quarantine(spark, sf001, store=store)
+    clean = store.read("silver_transactions_clean")
+    assert clean.columns == typed.columns
+    assert quarantined.columns == typed.columns + ["reason"]
+    assert clean.count() + quarantined.count() == typed.count()
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= set(gold_extras.QUARANTINE_REASONS)
