@@ -90,49 +90,29 @@ class GoldTables:
 
 
 def gold_rollup(activity_by_month: DataFrame) -> DataFrame:
-    """All three gold groupings in one aggregation, tagged by ``grp``.
+    """The partials behind all three gold tables in one aggregation, tagged by ``grp``.
 
-    Grouping sets share one scan and one shuffle of the activity rows:
-    (customerId), (branchNumber), (branchNumber, customerId),
-    (branchNumber, accountId) and (month).  The result is small (about one
-    row per customer plus one per account) and is meant to be materialized.
+    Two grouping sets share one scan and one shuffle of the activity rows:
+    (customerId, branchNumber, accountId) -- one row per account record the
+    transactions touched, from which customer and branch figures (including
+    exact distinct counts) follow -- and (month).  The result is small (about
+    one row per account plus one per month) and is meant to be materialized.
     """
-    sets = [["customerId"], ["branchNumber"], ["branchNumber", "customerId"],
-            ["branchNumber", "accountId"], ["month"]]
     keys = ["customerId", "branchNumber", "accountId", "month"]
-    grouped = activity_by_month.groupingSets(sets, *keys).agg(
-        F.grouping_id(*keys).alias("grp"), *_rolled())
-    return grouped
+    sets = [["customerId", "branchNumber", "accountId"], ["month"]]
+    return activity_by_month.groupingSets(sets, *keys).agg(F.grouping_id(*keys).alias("grp"), *_rolled())
 
 
-# grouping_id bits follow the key order (customerId, branchNumber, accountId, month):
+# grouping_id bits follow the key order (customerId, branchNumber, accountId, month);
 # a bit is 1 when that key is NOT part of the set.
-_GID_CUSTOMER = 0b0111
-_GID_BRANCH = 0b1011
-_GID_BRANCH_CUSTOMER = 0b0011
-_GID_BRANCH_ACCOUNT = 0b1001
+_GID_ACCOUNT_ROWS = 0b0001
 _GID_MONTH = 0b1110
 
 
 def gold_from_rollup(rollup: DataFrame, as_of: dt.date | str) -> GoldTables:
-    """Split a (materialized) ``gold_rollup`` result into the three gold tables."""
-    rfm = _rfm_select(rollup.where(F.col("grp") == _GID_CUSTOMER), as_date_literal(as_of))
-    custs = (rollup.where((F.col("grp") == _GID_BRANCH_CUSTOMER) & F.col("customerId").isNotNull())
-             .groupBy("branchNumber").agg(F.count(F.lit(1)).alias("customers")))
-    accts = (rollup.where((F.col("grp") == _GID_BRANCH_ACCOUNT) & F.col("accountId").isNotNull())
-             .groupBy("branchNumber").agg(F.count(F.lit(1)).alias("accounts")))
-    base = rollup.where(F.col("grp") == _GID_BRANCH).alias("b")
-    branch = (base
-              .join(custs.alias("c"), F.col("b.branchNumber").eqNullSafe(F.col("c.branchNumber")), "left")
-              .join(accts.alias("a"), F.col("b.branchNumber").eqNullSafe(F.col("a.branchNumber")), "left")
-              .select(F.col("b.branchNumber").alias("branchNumber"),
-                      F.coalesce(F.col("c.customers"), F.lit(0)).cast("bigint").alias("customers"),
-                      F.coalesce(F.col("a.accounts"), F.lit(0)).cast("bigint").alias("accounts"),
-                      F.col("b.rows").cast("bigint").alias("transactions"),
-                      F.col("b.amount_sum").cast("double").alias("total_amount"),
-                      mean_of_sum(F.col("b.amount_sum"), F.col("b.amount_n")).alias("avg_txn_amount")))
-    monthly = rollup.where(F.col("grp") == _GID_MONTH).select(
-        "month", F.col("rows").cast("bigint").alias("transactions"),
-        F.col("amount_sum").cast("double").alias("total_amount"),
-        mean_of_sum(F.col("amount_sum"), F.col("amount_n")).alias("avg_amount"))
+    """Derive the three gold tables from a (materialized) ``gold_rollup`` result."""
+    fine = rollup.where(F.col("grp") == _GID_ACCOUNT_ROWS)
+    rfm = _rfm_select(fine.groupBy("customerId").agg(*_rolled()), as_date_literal(as_of))
+    branch = branch_summary(fine)
+    monthly = monthly_trend(rollup.where(F.col("grp") == _GID_MONTH))
     return GoldTables(rfm, branch, monthly)

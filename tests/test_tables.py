@@ -30,6 +30,8 @@ def test_full_refresh_on_empty_then_full_database(spark, sf001, store):
     second = {r.table_name: r.row_count for r in builds.full_refresh(spark, sf001, store=store).collect()}
     assert first == second
     assert_same_rows(store.read("gold_customer_rfm").collect(), gold.customer_rfm(spark, sf001).collect())
+    assert_same_rows(store.read("gold_branch_summary").collect(), gold.branch_summary(spark, sf001).collect())
+    assert_same_rows(store.read("gold_monthly_trend").collect(), gold.monthly_trend(spark, sf001).collect())
     clusters_a = sorted(map(tuple, store.read("gold_customer_clusters").collect()), key=str)
     builds.cluster_build(spark, sf001, store=store)
     assert sorted(map(tuple, store.read("gold_customer_clusters").collect()), key=str) == clusters_a
@@ -84,3 +86,13 @@ def test_quarantine_split_is_complete(spark, sf001, store):
     assert quarantined.columns == typed.columns + ["reason"]
     assert clean.count() + quarantined.count() == typed.count()
     assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= set(gold_extras.QUARANTINE_REASONS)
+
+
+def test_gold_build_tables_equal_the_queries(spark, data_root, store):
+    import os
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        builds.gold_build(spark, data_dir, store=store)
+        assert_same_rows(store.read("gold_customer_rfm").collect(), gold.customer_rfm(spark, data_dir).collect())
+        assert_same_rows(store.read("gold_branch_summary").collect(), gold.branch_summary(spark, data_dir).collect())
+        assert_same_rows(store.read("gold_monthly_trend").collect(), gold.monthly_trend(spark, data_dir).collect())
