@@ -8,6 +8,8 @@ that a lost executor never forces a long lineage to be recomputed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Recommended settings: UTC session clock (dates and months are UTC calendar
@@ -39,8 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Taken from the SparkContext, which picks up ``spark.checkpoint.dir``.
-    Raises when none is configured: a machine-local default would not survive
-    the loss of an executor on a real cluster.
+    When none is configured the folder lies beside the tables, below the
+    warehouse, which driver and executors share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,9 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage "
-        "(for example an object-store or HDFS folder)")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,3 +65,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    For intermediates with several readers: the work above them runs once,
+    readers prune columns, and a lost executor costs no recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
