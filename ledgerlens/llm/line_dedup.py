@@ -28,7 +28,6 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ledgerlens.session import written
 
@@ -43,6 +42,8 @@ SIMILAR, OUT_OF = 4, 5
 # A token counts as frequent from one in this many of all tokens, so there are at most as many.
 FREQUENT_ONE_IN = 100_000
 TEXT_BYTES_AT_ONCE = 4 << 20
+# Bits of the filter for tokens of more than one set (16 MB); where many more tokens are shared it only filters less.
+SLOTS = 1 << 27
 
 _FREQUENT = 1 << 62
 
@@ -53,6 +54,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    """64-bit hashes of all words at once, eight bytes of each at a time."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    text = np.frombuffer(words.buffers()[2], np.uint8)
+    text = np.append(text, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    start, left = ends[:-1], np.diff(ends)
+    hashes, rest = left.astype(np.uint64), np.arange(len(words))
+    while len(rest):
+        unused = (np.maximum(8 - left, 0) * 8).astype(np.uint64)
+        hashes[rest] = _mix(hashes[rest] * np.uint64(0x9E3779B97F4A7C15) + (eights[start] << unused))
+        more = left > 8
+        start, left, rest = start[more] + 8, left[more] - 8, rest[more]
+    return hashes
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size (one row at least)."""
     for batch in batches:
@@ -75,20 +94,23 @@ def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     row, number = row[filled.to_numpy(zero_copy_only=False)], number[filled.to_numpy(zero_copy_only=False)]
     words = pc.ascii_split_whitespace(lines.filter(filled))
     n = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    coded = words.flatten().dictionary_encode()
-    hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    hashes = hashes[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else hashes
+    hashes = _word_hashes(words.flatten())
 
     ends = np.cumsum(n)
-    line, word = np.repeat(np.arange(len(n)), n), np.arange(len(hashes))
-    left = ends[line] - word
-    tokens = np.zeros(len(hashes), np.uint64)
-    for i in range(SHINGLE):
-        following = np.zeros_like(hashes)
-        following[:len(hashes) - i] = hashes[i:]
-        tokens = _mix(tokens + np.where(left > i, following, np.uint64(i)))
-    starts_shingle = (left >= SHINGLE) | (word == (ends - n)[line])
-    return row, number, line[starts_shingle], tokens[starts_shingle] >> np.uint64(2)
+    starts, short = ends - n, n < SHINGLE
+    factors = _mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.zeros(len(hashes), np.uint64)
+    for i, factor in enumerate(factors):
+        sums[:len(hashes) - i] += hashes[i:] * factor
+    # A short line is one shingle of the words it has.
+    sums[starts[short]] = 0
+    for i, factor in enumerate(factors[:-1]):
+        has_word = short & (n > i)
+        sums[starts[has_word]] += hashes[starts[has_word] + i] * factor
+
+    line = np.repeat(np.arange(len(n)), n)
+    starts_shingle = np.arange(len(hashes)) <= np.maximum(ends - SHINGLE, starts)[line]
+    return row, number, line[starts_shingle], _mix(sums[starts_shingle]) >> np.uint64(2)
 
 
 def _ordered(line: np.ndarray, tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +120,12 @@ def _ordered(line: np.ndarray, tokens: np.ndarray, frequent: np.ndarray) -> tupl
         by_value = np.argsort(frequent)
         at = np.minimum(np.searchsorted(frequent, tokens, sorter=by_value), len(frequent) - 1)
         tokens = np.where(frequent[by_value[at]] == tokens, _FREQUENT + by_value[at], tokens)
-    order = np.lexsort((tokens, line))
+    # Sorting by one number is much faster; the full order is needed only if two tokens of a line share its leading bits.
+    leading = line.astype(np.uint64) << np.uint64(40) | tokens.astype(np.uint64) >> np.uint64(23)
+    order = np.argsort(leading)
+    same = leading[order[1:]] == leading[order[:-1]]
+    if (same & (tokens[order[1:]] != tokens[order[:-1]])).any() or (len(line) and line[-1] >> 24):
+        order = np.lexsort((tokens, line))
     line, tokens = line[order], tokens[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
@@ -158,6 +185,36 @@ def _tokenised(docs: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
     return docs.mapInArrow(tokenise, "key long, line int, set_id long, size int, tokens array<long>")
 
 
+def _shared_slots(tokens: DataFrame) -> np.ndarray:
+    """A bitmap of the slots (hash values below ``SLOTS``) that the tokens fall into."""
+    slot = F.col("token") % SLOTS + 1
+    blocks = (tokens.groupBy(F.bitmap_bucket_number(slot).alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
+    bitmap = np.zeros(SLOTS // 8, np.uint8)
+    for block, bits in zip(blocks["block"], blocks["bits"]):
+        bitmap[(block - 1) * len(bits):block * len(bits)] = np.frombuffer(bits, np.uint8)
+    return bitmap
+
+
+def _entries(lines: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Prefix tokens whose slot is in the bitmap, with their line and position."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            n = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            tokens = lists.flatten().to_numpy(zero_copy_only=False)
+            line = np.repeat(np.arange(len(n)), n)
+            position = np.arange(len(line)) - (np.cumsum(n) - n)[line]
+            slot = tokens % SLOTS
+            kept = bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+            rows = batch.select(["at", "set_id", "size"]).take(pa.array(line[kept]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(position[kept].astype(np.int32)), pa.array(tokens[kept])],
+                                             ["at", "set_id", "size", "position", "token"])
+
+    return lines.select("at", "set_id", "size", "tokens").mapInArrow(
+        select, "at long, set_id long, size int, position int, token long")
+
+
 def _may_be_similar(size: Column, position: Column, other_size: Column, other_position: Column) -> Column:
     """Length and position filters for two sets whose first common token stands at these positions (from 0)."""
     long_enough = OUT_OF * F.least(size, other_size) >= SIMILAR * F.greatest(size, other_size)
@@ -195,12 +252,15 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         texts = docs.join(broadcast_if_small(written(places)), F.col("key") == F.col("of")).select("key", "text", "wanted")
         return written(_tokenised(texts, frequent, whole=True).select((F.shiftleft("key", bits) + F.col("line")).alias("at"), "tokens"))
 
-    entries = lines.select("at", "set_id", "size", F.posexplode("tokens").alias("position", "token"))
+    sets = (lines.select("set_id", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")))
+    entries = _entries(lines, _shared_slots(sets.where("a <> b").select("token")))
+    entries = written(entries.groupBy("token", "set_id").agg(
+        F.min("at").alias("at"), F.first("size").alias("size"), F.first("position").alias("position")))
     meetings = (entries.groupBy("token").agg(
         F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"),
-        F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").drop("a", "b"))
-    met = written(entries.join(written(meetings), "token").groupBy("token", "set_id").agg(
-        F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("size", "position", "earliest", "its_size", "its_position")]))
+        F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets"))
+    met = written(entries.join(meetings, "token"))
     with_earliest = (met.where(F.col("at") > F.col("earliest"))
                      .where(_may_be_similar(F.col("size"), F.col("position"), F.col("its_size"), F.col("its_position")))
                      .select("at", "earliest").distinct().toDF("at", "earlier"))
