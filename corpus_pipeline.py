@@ -39,11 +39,14 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mix the sources to their weights; a document taken several times is repeated."""
+    """Mix the sources to their weights; a document taken several times is repeated.
+
+    Rows that share an id are taken equally often, and rows without one once.
+    """
     text = F.col("text")
     taken = mixing.mix_sources(docs, key="doc_id", source="source", size=word_count(text), quality=mixing.clean_share(text))
-    taken = broadcast_if_small(written(taken.select(F.col("doc_id").alias("__of"), "copies")))
-    copies = F.coalesce("copies", F.lit(1))
+    taken = broadcast_if_small(written(taken.groupBy(F.col("doc_id").alias("__of")).agg(F.max("copies").alias("__copies"))))
+    copies = F.coalesce("__copies", F.lit(1))
     return (docs.join(taken, F.col("doc_id") == F.col("__of"), "left").where(copies > 0)
             .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))
 
