@@ -9,6 +9,7 @@ in one order for all lines.  Rare tokens come first, so few lines meet:
    frequency; the others are equally rare and ordered by hash.
 2. Lines meet in the tokens of their prefixes.  Where two different sets
    meet, length and position filters discard pairs that cannot be similar.
+   So does the number of tokens that their prefixes share.
 3. Every line is compared with the earliest line of each meeting first, which
    settles families of near copies in one comparison each.  Only lines that
    are not settled are compared with the rest of their meetings.
@@ -215,11 +216,20 @@ def _entries(lines: DataFrame, bitmap: np.ndarray) -> DataFrame:
         select, "at long, set_id long, size int, position int, token long")
 
 
-def _may_be_similar(size: Column, position: Column, other_size: Column, other_position: Column) -> Column:
-    """Length and position filters for two sets whose first common token stands at these positions (from 0)."""
+def _may_be_similar(size: Column, other_size: Column, common: Column) -> Column:
+    """Length filter, and whether ``common`` tokens would be enough for two sets of these sizes."""
     long_enough = OUT_OF * F.least(size, other_size) >= SIMILAR * F.greatest(size, other_size)
-    still_common = F.least(size - position, other_size - other_position)
-    return long_enough & ((SIMILAR + OUT_OF) * still_common >= SIMILAR * (size + other_size))
+    return long_enough & ((SIMILAR + OUT_OF) * common >= SIMILAR * (size + other_size))
+
+
+def _common_from(size: Column, position: Column, other_size: Column, other_position: Column) -> Column:
+    """Most tokens that two sets can share from these positions (from 0) on."""
+    return F.least(size - position, other_size - other_position)
+
+
+def _behind_prefix(size: Column) -> Column:
+    """Number of tokens of a set that are not in its prefix."""
+    return F.ceil(size * SIMILAR / OUT_OF) - 1
 
 
 def _similar_pairs(pairs: DataFrame, tokens_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -261,16 +271,22 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"),
         F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets"))
     met = written(entries.join(meetings, "token"))
-    with_earliest = (met.where(F.col("at") > F.col("earliest"))
-                     .where(_may_be_similar(F.col("size"), F.col("position"), F.col("its_size"), F.col("its_position")))
+    common = _common_from(F.col("size"), F.col("position"), F.col("its_size"), F.col("its_position"))
+    with_earliest = (met.where(F.col("at") > F.col("earliest")).where(_may_be_similar(F.col("size"), F.col("its_size"), common))
                      .select("at", "earliest").distinct().toDF("at", "earlier"))
     settled = written(_similar_pairs(written(with_earliest), tokens_of).select("at").distinct())
 
+    # What two prefixes share is known here, and only the tokens behind one of them can add to it.
     others = met.select("token", F.col("at").alias("earlier"), F.col("size").alias("o_size"), F.col("position").alias("o_position"))
-    rest = (met.join(settled, "at", "left_anti").join(others, "token")
-            .where((F.col("at") > F.col("earlier")) & (F.col("earlier") != F.col("earliest")))
-            .where(_may_be_similar(F.col("size"), F.col("position"), F.col("o_size"), F.col("o_position")))
-            .select("at", "earlier").distinct())
+    before = F.least("position", "o_position")
+    common = _common_from(F.col("size"), F.col("position"), F.col("o_size"), F.col("o_position"))
+    in_prefixes = (met.join(settled, "at", "left_anti").join(others, "token").where(F.col("at") > F.col("earlier"))
+                   .where(_may_be_similar(F.col("size"), F.col("o_size"), before + common))
+                   .groupBy("at", "earlier", "size", "o_size").agg(
+                       F.count(F.lit(1)).alias("shared"), F.min("position").alias("position"), F.min("o_position").alias("o_position")))
+    behind = F.greatest(_behind_prefix(F.col("size")), _behind_prefix(F.col("o_size")))
+    common = F.least(common, F.col("shared") + behind)
+    rest = in_prefixes.where(_may_be_similar(F.col("size"), F.col("o_size"), common)).select("at", "earlier")
     settled = settled.union(_similar_pairs(written(rest), tokens_of).select("at")).distinct()
 
     firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
