@@ -19,8 +19,3 @@ def utc_month_start(ts: Column | str) -> Column:
     """First instant of the UTC calendar month holding ``ts``."""
     wall = F.to_utc_timestamp(_col(ts), F.current_timezone())
     return F.from_utc_timestamp(F.date_trunc("MONTH", wall), F.current_timezone())
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole calendar days from ``earlier`` to ``later`` (dates)."""
-    return F.datediff(later, earlier)

@@ -1,10 +1,10 @@
-"""Exact money arithmetic.
+"""Money sums that do not depend on the cluster layout.
 
-Amounts are doubles in the typed layer, but sums are taken over decimals so
-that a total does not depend on the order in which partitions are combined:
-the same rows give the same bits on any cluster layout, and exact ties stay
-ties when customers are ranked by spend.  ``MONEY_SCALE`` digits after the
-point are kept, enough for the longest fractions seen in raw amounts.
+Amounts are doubles.  Their sums are taken over decimals, so that a total does
+not depend on the order in which partitions are combined, and exact ties stay
+ties when customers are ranked by spend.  What a decimal cannot hold (amounts of
+``LARGEST_EXACT`` and more, digits after the ninth place) is summed as
+doubles beside it, so nothing is lost and no sum overflows into an error.
 """
 
 from __future__ import annotations
@@ -12,24 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 9
-MONEY_TYPE = f"decimal(38,{MONEY_SCALE})"
+LARGEST_EXACT = 1e15
+# Room for 10^14 of the largest amounts once summed.
+MONEY_TYPE = "decimal(28,9)"
 
 
 def to_money(c: Column | str) -> Column:
-    """A double amount as an exact decimal (NULL stays NULL)."""
+    """A double amount as an exact decimal; NULL for amounts that are too large for it."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast(MONEY_TYPE)
+    return F.when(F.abs(col) < LARGEST_EXACT, col).try_cast(MONEY_TYPE)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double amount column, as a decimal."""
-    return F.sum(to_money(c))
+    """Sum of a double amount column, as a double; NULL if there is no amount."""
+    col = F.col(c) if isinstance(c, str) else c
+    exact = to_money(col)
+    beside = F.sum(col - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + beside
 
 
 def mean_of_sum(total: Column, count: Column) -> Column:
-    """Mean as a double from an exact decimal total and a non-NULL count."""
-    return F.when(count > 0, total.cast("double") / count)
+    """Mean from a total and a non-NULL count."""
+    return F.when(count > 0, total / count)
 
 
 def round_half_up(c: Column, scale: int = 2) -> Column:

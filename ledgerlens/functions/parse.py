@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 # Plain decimal: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.  No grouping commas, currency signs, NaN or
 # Infinity.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # M/d/yyyy: one or two digit month and day, four digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # yyyy-MM-dd HH:mm:ss, optional T separator, fraction and Z or +-hh:mm offset.
 INSTANT_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                   r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+                   r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _session_is_utc() -> bool:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_month_start
-from ledgerlens.functions.money import MONEY_TYPE, exact_sum, to_money
+from ledgerlens.functions.money import exact_sum
 from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, salted_join
 
 ENRICHED_COLUMNS = ["accountId", "customerId", "branchNumber", "accountType", "amount", "txn_time",
@@ -105,22 +105,12 @@ def account_activity(transactions: DataFrame, by_month: bool = False,
     return tx.groupBy(*keys).agg(*_measures())
 
 
-def activity_from_rows(enriched: DataFrame, by_month: bool = False) -> DataFrame:
-    """Row-level enriched transactions in the activity shape (one row each)."""
-    extra = [utc_month_start("txn_time").alias("month")] if by_month else []
-    return enriched.select(
-        "customerId", "branchNumber", "accountId", *extra,
-        F.col("txn_time").alias("last_time"), F.lit(1).cast("bigint").alias("rows"),
-        to_money("amount").cast(MONEY_TYPE).alias("amount_sum"),
-        F.col("amount").isNotNull().cast("bigint").alias("amount_n"))
-
-
 def enriched_activity(transactions: DataFrame, accounts: DataFrame, by_month: bool = False,
                       timed_only: bool = False) -> DataFrame:
     """Per-account partials joined to every account row with that id.
 
     Columns: customerId, branchNumber, accountId, [month], last_time, rows,
-    amount_sum (exact decimal), amount_n.  Summing any measure over any
+    amount_sum, amount_n.  Summing any measure over any
     grouping of these rows equals the same aggregate over ``enrich`` rows.
     """
     activity = account_activity(transactions, by_month, timed_only)

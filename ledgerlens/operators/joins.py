@@ -28,7 +28,7 @@ class HotKeys:
     """Keys that hold at least ``min_share`` of a column's rows, and a salt count.
 
     ``spread_nulls`` asks outer and anti joins to spread NULL keys (which all
-    hash alike) over ``salts`` tasks even when no key is hot.
+    hash alike) over all tasks even when no key is hot.
     """
 
     keys: tuple = ()
@@ -42,26 +42,22 @@ class HotKeys:
 
 
 NO_HOT_KEYS = HotKeys()
-# For inputs too small for skew to matter: a plain join.
-SMALL_INPUT = HotKeys(spread_nulls=False)
 
 
 def detect_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,
                     sample_rows: int = 2_000_000, target_partitions: int | None = None,
-                    max_salts: int = 512, seed: int = 7, min_rows: int = 5_000_000) -> HotKeys:
+                    max_salts: int = 512, seed: int = 7) -> HotKeys:
     """Find keys holding at least ``min_share`` of the rows of ``df``.
 
     Reads the key column only.  The sample is sized to about ``sample_rows``
     rows, so at most ``1 / min_share`` keys come back to the driver.  The salt
     count spreads the hottest key over roughly its share of
     ``target_partitions`` (default: ``spark.sql.shuffle.partitions``).
-    Inputs of fewer than ``min_rows`` rows get ``SMALL_INPUT`` (no salting):
-    even their hottest key is a modest task.
     """
     keyed = df.select(F.col(key).alias("k"))
     total = keyed.count()
-    if total < max(min_rows, 1):
-        return SMALL_INPUT
+    if total == 0:
+        return NO_HOT_KEYS
     fraction = min(1.0, sample_rows / total)
     sampled = keyed.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else keyed
     expected = total * fraction
@@ -79,10 +75,10 @@ def detect_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,
     return HotKeys(tuple(shares), shares, salts)
 
 
-def _salt_for(key: Column, hot: HotKeys, seed: int) -> Column:
-    spread = F.floor(F.rand(seed) * F.lit(hot.salts)).cast("int")
-    is_hot = key.isin(list(hot.keys)) | key.isNull()
-    return F.when(is_hot, spread).otherwise(F.lit(0))
+def _salt_for(key: Column, hot: HotKeys, null_salts: int, seed: int) -> Column:
+    """NULL keys match nothing, so they are spread over all tasks at no cost to the other side."""
+    salts = F.when(key.isNull(), null_salts).when(key.isin(list(hot.keys)), hot.salts).otherwise(1)
+    return F.floor(F.rand(seed) * salts).cast("int")
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -96,10 +92,8 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     lk, rk = F.col(left_key), F.col(right_key)
     if hot.empty and (how == "inner" or not hot.spread_nulls):
         return left.join(right, lk == rk, how)
-    if hot.empty:
-        # Still spread NULL keys of the kept side over a few partitions.
-        hot = HotKeys((), {}, max(hot.salts, 8))
-    salted_left = left.withColumn(_SALT, _salt_for(lk, hot, seed))
+    null_salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_left = left.withColumn(_SALT, _salt_for(lk, hot, null_salts, seed))
     one = F.array(F.lit(0))
     copies = (F.when(rk.isin(list(hot.keys)), F.sequence(F.lit(0), F.lit(hot.salts - 1))).otherwise(one)
               if hot.keys else one)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
-from ledgerlens.functions.money import mean_of_sum
+from ledgerlens.functions.money import exact_sum, mean_of_sum
 from ledgerlens.operators.conform import as_date_literal
 
 RFM_COLUMNS = ["customerId", "recency_days", "frequency", "monetary", "avg_txn_amount"]
@@ -24,7 +24,7 @@ MONTHLY_COLUMNS = ["month", "transactions", "total_amount", "avg_amount"]
 
 def _rolled() -> list:
     return [F.max("last_time").alias("last_time"), F.sum("rows").alias("rows"),
-            F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n")]
+            exact_sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n")]
 
 
 def _rfm_select(grouped: DataFrame, anchor) -> DataFrame:

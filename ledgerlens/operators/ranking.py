@@ -2,22 +2,13 @@
 
 ``top_n`` uses Spark's distributed take-ordered (each task keeps its best
 ``n`` rows).  ``global_rank`` gives every row its exact 1-based position in a
-total order without moving all rows to one task:
-
-1. rows get a sortable key; a bounded random sample of keys yields cut
-   points, and a row's bucket is the number of cut points at or below its
-   key (a balanced comparison tree, so ``log2(buckets)`` comparisons);
-2. rows are counted per bucket; the bucket counts (one per bucket, bounded
-   by ``max_buckets``) become offsets;
-3. rank = offset of the bucket + ``row_number`` inside the bucket.
-
-Sampling affects only how evenly buckets are filled, never the ranks.  The
-input is read several times, so callers pass a materialized frame.
+total order without moving all rows to one task: rows are range-partitioned and
+sorted on the order, counted per partition, and a row's rank is its place in
+its partition plus the rows of the partitions before it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import written
+
 _KEY = "__order_key"
-_BUCKET = "__bucket"
+_PLACE, _PART = "__place", "__part"
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -98,45 +92,36 @@ def sample_cut_points(keyed: DataFrame, n: int, pieces: int, sample_rows: int,
     if not keys:
         return []
     cuts = []
+    size, longer = divmod(len(keys), pieces)
     for j in range(1, pieces):
-        k = keys[min(len(keys) - 1, (j * len(keys)) // pieces)]
+        # As with ntile, the first pieces are one longer where the keys do not divide evenly.
+        at = j * size + min(j, longer)
+        if at >= len(keys):
+            break
+        k = keys[at]
         if not cuts or k != cuts[-1]:
             cuts.append(k)
     return cuts
 
 
-def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
-                rows_per_bucket: int = 200_000, max_buckets: int = 1024,
-                sample_rows: int = 100_000, n: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds ``rank_col``: the exact 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    repeatable.  Work is spread over ``ceil(n / rows_per_bucket)`` buckets
-    (at most ``max_buckets``, which keeps the bucket expression a comparison
-    tree of modest size), so a window partition holds about
-    ``max(rows_per_bucket, n / max_buckets)`` rows; balance depends only on
-    the sample.  A frame of at most
-    ``rows_per_bucket`` rows is one bucket and needs neither the sample nor
-    the bucket counts.  Pass ``n`` when the row count is known.
+    repeatable.  By default the rows are dealt over ``spark.sql.shuffle.partitions``.
     """
-    keyed = df.withColumn(_KEY, _ascending_key(df, order))
-    n = keyed.count() if n is None else n
-    pieces = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if pieces == 1:
-        single = Window.partitionBy(F.lit(0)).orderBy(F.col(_KEY).asc())
-        return keyed.withColumn(rank_col, F.row_number().over(single).cast("bigint")).drop(_KEY)
-    key_type = keyed.schema[_KEY].dataType
-    cuts = [_literal(c, key_type) for c in sample_cut_points(keyed, n, pieces, sample_rows)]
-    bucketed = keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), cuts))
-    counts = {r[_BUCKET]: r["count"] for r in bucketed.groupBy(_BUCKET).count().collect()}
-    offsets, running = [], 0
-    for b in range(len(cuts) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_BUCKET) + 1)
-    within = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
-    ranked = bucketed.withColumn(rank_col, offset + F.row_number().over(within))
-    return ranked.drop(_KEY, _BUCKET)
+    columns = _sort_columns(order)
+    ranged = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    # The upper bits hold the partition, the lower ones the place in it; written, so that both stay as they are.
+    placed = written(ranged.sortWithinPartitions(*columns).withColumn(_PLACE, F.monotonically_increasing_id()))
+    part = F.shiftright(_PLACE, _PLACE_BITS)
+    # One row for each partition, so these are few.
+    counts = placed.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(offsets), part == F.col(_PART))
+            .withColumn(rank_col, F.col("__before") + place + 1).drop(_PLACE, _PART, "__before"))
 
 
 def tile_of_rank(rank: Column, n: Column | int, tiles: int = 5) -> Column:

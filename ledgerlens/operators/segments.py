@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import exact_sum, mean_of_sum, round_half_up
+from ledgerlens.functions.money import exact_sum, mean_of_sum, round_half_up, to_money
 from ledgerlens.operators.ranking import OrderBy, approximate_tiles, global_rank, tile_of_rank
 
 TILES = 5
@@ -29,7 +29,7 @@ def _score_order(metric: str, key: str) -> list[OrderBy]:
     return [OrderBy(metric), OrderBy(key)]
 
 
-def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, **rank_options) -> DataFrame:
+def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, partitions: int | None = None) -> DataFrame:
     """Adds r_score, f_score, m_score: ascending equal-count tiles, NULL first,
     ties by ``key``; the recency score is ``tiles + 1`` minus its tile.
 
@@ -41,7 +41,7 @@ def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, **ra
                                   ("frequency", "f_score", False),
                                   ("monetary", "m_score", False)):
         rank_col = f"__rank_{score}"
-        scored = global_rank(scored, _score_order(metric, key), rank_col, n=n, **rank_options)
+        scored = global_rank(scored, _score_order(metric, key), rank_col, partitions)
         tile = tile_of_rank(F.col(rank_col), n, tiles)
         scored = scored.withColumn(score, (F.lit(tiles + 1) - tile if invert else tile).cast("int")) \
                        .drop(rank_col)
@@ -50,14 +50,14 @@ def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, **ra
 
 def approx_rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES,
                       sample_rows: int = 200_000) -> DataFrame:
-    """Scores from sampled cut points, with no sort and no window."""
+    """Scores from sampled cut points, with no sort and no window; missing measures score as the lowest."""
     scored = rfm
     for metric, score, invert in (("recency_days", "r_score", True),
                                   ("frequency", "f_score", False),
                                   ("monetary", "m_score", False)):
         tile_col = f"__tile_{score}"
         scored = approximate_tiles(scored, _score_order(metric, key), tile_col, tiles, sample_rows)
-        tile = F.col(tile_col)
+        tile = F.when(F.col(metric).isNull(), 1).otherwise(F.col(tile_col))
         scored = scored.withColumn(score, (F.lit(tiles + 1) - tile if invert else tile).cast("int")) \
                        .drop(tile_col)
     return scored
@@ -120,8 +120,8 @@ def uplift(df: DataFrame, column: str = "total_spend", pct: float = 10,
            out: str | None = None) -> DataFrame:
     """What-if: ``column`` raised by ``pct`` percent, rounded half-up to cents."""
     name = out or f"what_if_{pct:g}pct_uplift"
-    factor = F.lit(1 + pct / 100).cast("decimal(10,6)")
-    return df.withColumn(name, round_half_up(F.col(column).cast("decimal(38,9)") * factor))
+    exact = to_money(column) * F.lit(1 + pct / 100).cast("decimal(10,6)")
+    return df.withColumn(name, F.coalesce(round_half_up(exact), round_half_up(F.col(column) * (1 + pct / 100))))
 
 
 def segment_vs_overall(segments: DataFrame, rfm: DataFrame) -> DataFrame:

@@ -107,8 +107,9 @@ def full_refresh(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
 
     Each step reads the tables written before it.  Every table is replaced
     whole exactly once, so rerunning after a stop ends with the same tables.
+    They lie in a database of their own by default, apart from those of the single builds.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore(spark, database="ledgerlens_refresh")
     counts = build_silver(store, Layers(spark, bronze_dir, as_of))
     tx, accounts = store.read("silver_transactions"), store.read("silver_accounts")
     counts += build_gold(store, tx, accounts, as_of)

@@ -15,9 +15,9 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, bronze_dir: str, table: str = "bronze_accounts",
-               database: str = "bronze") -> DataFrame:
+               database: str | None = None) -> DataFrame:
     """Attach the raw files as catalog tables and scan one of them by qualified name."""
-    attach_raw_tables(spark, BronzeSource(bronze_dir), database)
+    database = attach_raw_tables(spark, BronzeSource(bronze_dir), database)
     return read_table(spark, f"{database}.{table}")
 
 

@@ -37,7 +37,7 @@ def enrichment_loss(spark: SparkSession, bronze_dir: str) -> DataFrame:
     per_cause = joined.groupBy(cause.alias("cause")).agg(
         F.sum("rows").alias("transactions"),
         F.sum(F.col("rows") * F.coalesce(F.col("copies"), F.lit(0))).alias("enriched_rows"),
-        F.sum("amount_sum").alias("amount_sum"))
+        exact_sum("amount_sum").alias("amount_sum"))
     causes = spark.createDataFrame([(c,) for c in LOSS_CAUSES], "cause string")
     return (causes.join(F.broadcast(per_cause), "cause", "left")
             .select("cause",
@@ -79,9 +79,11 @@ def transaction_quarantine(spark: SparkSession, bronze_dir: str, store: TableSto
     store.publish(flagged, "transaction_load", partition_by=["reason"])
     clean, quarantine = store.qualified(clean_table), store.qualified(quarantine_table)
     spark.sql(f"DROP TABLE IF EXISTS {clean}")
-    spark.sql(f"CREATE TABLE {clean} USING parquet LOCATION '{base}/reason=__HIVE_DEFAULT_PARTITION__'")
+    typed = [f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields]
+    spark.sql(f"CREATE TABLE {clean} ({', '.join(typed[:-1])}) USING parquet "
+              f"LOCATION '{base}/reason=__HIVE_DEFAULT_PARTITION__'")
     spark.sql(f"DROP TABLE IF EXISTS {quarantine}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields)
+    columns = ", ".join(typed)
     spark.sql(f"CREATE TABLE {quarantine} ({columns}) USING parquet PARTITIONED BY (reason) LOCATION '{base}'")
     for reason in QUARANTINE_REASONS:
         spark.sql(f"ALTER TABLE {quarantine} ADD IF NOT EXISTS PARTITION (reason='{reason}') "

@@ -6,8 +6,9 @@ from it.  A batch is reduced to the same state per customer, combined with
 the stored state of those customers only, and both the state and the RFM
 table are upserted by customer (only the hash buckets holding those
 customers are rewritten).
-Applied batch ids are recorded, so merging the same batch twice changes
-nothing.
+Every state row names the last batch merged into it, so a batch that was
+stopped half-way can be merged again before the next one, and applied batch
+ids are recorded, so merging the same batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
-from ledgerlens.functions.money import MONEY_TYPE, mean_of_sum
+from ledgerlens.functions.money import exact_sum, mean_of_sum
 from ledgerlens.operators.conform import as_date_literal
 from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import TableStore
 
-STATE_COLUMNS = ["customerId", "last_time", "rows", "amount_sum", "amount_n"]
+STATE_COLUMNS = ["customerId", "last_time", "rows", "amount_sum", "amount_n", "last_batch"]
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -33,7 +34,7 @@ def rfm_state(activity: DataFrame) -> DataFrame:
     """Additive RFM state per customer from activity rows (NULL customer one row)."""
     return activity.groupBy("customerId").agg(
         F.max("last_time").alias("last_time"), F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"))
+        exact_sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"))
 
 
 def rfm_from_state(state: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -69,19 +70,23 @@ def merge_rfm_batch(store: TableStore, batch_activity: DataFrame, batch_id: str,
     if store.exists(state_table):
         known = store.read(state_table).select(*STATE_COLUMNS).alias("s")
         d = delta.alias("d")
+        # Rows that a stopped attempt at this batch has already reached stay as they are.
+        merged = F.coalesce(F.col("s.last_batch") == batch_id, F.lit(False))
         combined = (d.join(known, F.col("d.customerId").eqNullSafe(F.col("s.customerId")), "left")
                     .select(F.col("d.customerId").alias("customerId"),
                             F.greatest(F.col("d.last_time"), F.col("s.last_time")).alias("last_time"),
-                            (F.col("d.rows") + F.coalesce(F.col("s.rows"), F.lit(0))).alias("rows"),
-                            F.when(F.col("s.amount_sum").isNull(), F.col("d.amount_sum"))
+                            F.when(merged, F.col("s.rows")).otherwise(
+                                F.col("d.rows") + F.coalesce(F.col("s.rows"), F.lit(0))).alias("rows"),
+                            F.when(merged, F.col("s.amount_sum"))
+                            .when(F.col("s.amount_sum").isNull(), F.col("d.amount_sum"))
                             .when(F.col("d.amount_sum").isNull(), F.col("s.amount_sum"))
-                            .otherwise(F.col("d.amount_sum") + F.col("s.amount_sum"))
-                            .cast(MONEY_TYPE).alias("amount_sum"),
-                            (F.col("d.amount_n") + F.coalesce(F.col("s.amount_n"), F.lit(0))).alias("amount_n")))
+                            .otherwise(F.col("d.amount_sum") + F.col("s.amount_sum")).alias("amount_sum"),
+                            F.when(merged, F.col("s.amount_n")).otherwise(
+                                F.col("d.amount_n") + F.coalesce(F.col("s.amount_n"), F.lit(0))).alias("amount_n")))
     else:
         combined = delta
     # Materialized: the state upsert rewrites the table the combination was read from.
-    changed = materialize(combined.select(*STATE_COLUMNS))
+    changed = materialize(combined.withColumn("last_batch", F.lit(batch_id)).select(*STATE_COLUMNS))
     store.upsert(changed, state_table, "customerId")
     result = store.upsert(rfm_from_state(changed, as_of), table, "customerId")
     record = spark.createDataFrame([(batch_id,)], "batch_id string")
@@ -97,11 +102,12 @@ def customer_rfm_upsert(spark: SparkSession, bronze_dir: str, as_of: dt.date | s
     The second merge of the same batch is a no-op, so the result equals RFM
     over all rows.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore(spark, database="ledgerlens_incremental")
     layers = Layers(spark, bronze_dir, as_of)
     tx, accounts = layers.transactions, layers.accounts
     before = F.col("txn_time") < F.lit(cutoff)
-    initial = materialize(rfm_state(enriched_activity(tx.where(before), accounts)))
+    initial = rfm_state(enriched_activity(tx.where(before), accounts))
+    initial = materialize(initial.withColumn("last_batch", F.lit(None).cast("string")))
     store.publish_keyed(initial, f"{table}_state", "customerId")
     store.publish_keyed(rfm_from_state(initial, as_of), table, "customerId")
     store.publish(spark.createDataFrame([], "batch_id string"), f"{table}_batches")

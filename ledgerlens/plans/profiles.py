@@ -70,7 +70,7 @@ def currency_exposure(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lookup = weighted(accounts.select(F.col("id").alias("__account_id"), "ccy"), "__account_id")
     activity = account_activity(layers.transactions)
     joined = repeat_copies(activity.join(lookup, F.col("accountId") == F.col("__account_id"), "inner"))
-    moved = joined.groupBy("ccy").agg(F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"),
+    moved = joined.groupBy("ccy").agg(F.sum("rows").alias("rows"), exact_sum("amount_sum").alias("amount_sum"),
                                      F.sum("amount_n").alias("amount_n"))
     b, m = balances.alias("b"), moved.alias("m")
     both = b.join(m, F.col("b.ccy").eqNullSafe(F.col("m.ccy")), "full_outer")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import exact_sum
 from ledgerlens.operators.enrich import enriched_activity
 from ledgerlens.operators.ranking import global_rank, top_n
 from ledgerlens.operators.reports import describe, histogram, monthly_series, round_columns
@@ -89,7 +90,7 @@ def approx_branch_summary(spark: SparkSession, bronze_dir: str, relative_error:
     per_branch = activity.groupBy("branchNumber").agg(
         F.approx_count_distinct("customerId", relative_error).alias("est_customers"),
         F.approx_count_distinct("accountId", relative_error).alias("est_accounts"),
-        F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"),
+        F.sum("rows").alias("rows"), exact_sum("amount_sum").alias("amount_sum"),
         F.sum("amount_n").alias("amount_n"))
     small = per_branch.where((F.col("est_customers") < exact_below) | (F.col("est_accounts") < exact_below))
     small_rows = activity.join(small.select("branchNumber"), activity["branchNumber"].eqNullSafe(

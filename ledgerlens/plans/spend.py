@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import MONEY_TYPE, exact_sum, mean_of_sum
+from ledgerlens.functions.money import exact_sum, mean_of_sum
 from ledgerlens.operators.enrich import account_lookup, repeat_copies, weighted
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import Layers
@@ -36,7 +36,7 @@ def merchant_activity(spark: SparkSession, bronze_dir: str) -> DataFrame:
     joined = _joined(_per_account(layers.transactions, "merchantId"), layers.accounts)
     per = joined.groupBy("merchantId").agg(
         F.count_distinct("customerId").alias("customers"), F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"))
+        exact_sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"))
     return per.select(
         "merchantId", F.col("rows").cast("bigint").alias("transactions"), "customers",
         F.col("amount_sum").cast("double").alias("total_amount"),
@@ -55,7 +55,7 @@ def category_spend(spark: SparkSession, bronze_dir: str) -> DataFrame:
         "accountId", "amount",
         F.explode(F.when(F.size(tags) > 0, tags).otherwise(F.array(F.lit(None).cast("string")))).alias("tag"))
     joined = _joined(_per_account(tagged, "tag"), layers.accounts)
-    per = joined.groupBy("tag").agg(F.sum("rows").alias("rows"), F.sum("amount_sum").cast(MONEY_TYPE).alias("amount_sum"),
+    per = joined.groupBy("tag").agg(F.sum("rows").alias("rows"), exact_sum("amount_sum").alias("amount_sum"),
                                     F.sum("amount_n").alias("amount_n"))
     return per.select(
         "tag", F.col("rows").cast("bigint").alias("transactions"),

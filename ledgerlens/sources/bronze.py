@@ -8,6 +8,7 @@ scan prune columns and push filters.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,16 @@ class BronzeSource:
         return self.read(spark, "transactions")
 
 
-def attach_raw_tables(spark: SparkSession, source: BronzeSource, database: str = "bronze") -> list[str]:
-    """Register the raw files as external catalog tables ``{database}.bronze_*``.
+def attach_raw_tables(spark: SparkSession, source: BronzeSource, database: str | None = None) -> str:
+    """Register the raw files as external catalog tables ``bronze_*`` and return their database.
 
-    Nothing is copied: each table points at the delivered files and carries
-    the declared schema.  Returns the qualified table names.
+    Nothing is copied: each table points at the delivered files and carries the declared schema.
+    A table that exists is used as it is, never dropped.  The default database is named after
+    the source folder, so tables of different deliveries do not meet.
     """
+    database = database or f"ledgerlens_raw_{hashlib.sha1(source.root.rstrip('/').encode()).hexdigest()[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    names = []
     for entity, (table, schema) in RAW_TABLES.items():
-        qualified = f"`{database}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{table}", path=source.path(entity), source="parquet", schema=schema)
-        names.append(f"{database}.{table}")
-    return names
+        if not spark.catalog.tableExists(f"{database}.{table}"):
+            spark.catalog.createTable(f"{database}.{table}", path=source.path(entity), source="parquet", schema=schema)
+    return database

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,22 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table is in the catalog or, as after a restart without a lasting catalog, only in storage.
+
+        Tables found in storage are registered again.
+        """
+        table = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(table):
+            return True
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return False
+        self.ensure_database()
+        self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            self.spark.catalog.recoverPartitions(table)
+        return True
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` (whole-table overwrite) and return it."""

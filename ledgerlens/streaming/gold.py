@@ -116,7 +116,7 @@ def start_branch_summary(spark: SparkSession, bronze_dir: str, store: TableStore
                 .groupBy("branchNumber").agg(
                     F.count_distinct("customerId").alias("customers"),
                     F.count_distinct("accountId").alias("accounts"),
-                    F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"),
+                    F.sum("rows").alias("rows"), exact_sum("amount_sum").alias("amount_sum"),
                     F.sum("amount_n").alias("amount_n"))
                 .select("branchNumber", "customers", "accounts",
                         F.col("rows").cast("bigint").alias("transactions"),

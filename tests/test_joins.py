@@ -22,9 +22,9 @@ def sides(spark):
 
 def test_detects_the_hot_key(sides):
     left, _ = sides
-    hot = detect_hot_keys(left, "k", min_share=0.2, target_partitions=8, min_rows=0)
+    hot = detect_hot_keys(left, "k", min_share=0.2, target_partitions=8)
     assert hot.keys == ("HOT",) and hot.salts >= 2
-    assert detect_hot_keys(left, "k", min_share=0.2).empty
+    assert detect_hot_keys(left, "k", min_share=0.5).empty
 
 
 @pytest.mark.parametrize("hot", [HotKeys(("HOT",), {"HOT": 0.4}, 4), HotKeys(), HotKeys(spread_nulls=False)])

@@ -34,7 +34,7 @@ def test_kpi_scans_read_only_needed_columns(spark, sf001):
 
 def test_ranks_never_use_a_single_partition(spark):
     df = spark.range(5000).selectExpr("cast(id as string) as id", "id % 7 as v")
-    ranked = global_rank(df, [OrderBy("v"), OrderBy("id")], "r", rows_per_bucket=500)
+    ranked = global_rank(df, [OrderBy("v"), OrderBy("id")], "r")
     plan = _plan(ranked)
     assert "SinglePartition" not in plan
     assert ranked.select("r").distinct().count() == 5000

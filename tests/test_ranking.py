@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import OrderBy, approximate_tiles, global_rank, tile_of_rank, top_n
-from ledgerlens.operators.segments import rfm_scores
+from ledgerlens.operators.segments import approx_rfm_scores, rfm_scores
 
 
 def _frame(spark, n, seed=1):
@@ -21,11 +21,11 @@ def _frame(spark, n, seed=1):
     return spark.createDataFrame(rows, "id string, v double, small int").repartition(5)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 100, 10_000])
-def test_global_rank_matches_row_number(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 10, 143])
+def test_global_rank_matches_row_number(spark, partitions):
     df = _frame(spark, 1000)
     order = [OrderBy("v", descending=True, nulls_first=False), OrderBy("id")]
-    got = global_rank(df, order, "rank", rows_per_bucket=rows_per_bucket, sample_rows=200)
+    got = global_rank(df, order, "rank", partitions)
     w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("id").asc_nulls_first())
     expected = df.withColumn("rank", F.row_number().over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
@@ -54,8 +54,8 @@ def test_scores_do_not_depend_on_partitioning(spark):
             for i in range(600)]
     schema = "customerId string, recency_days int, frequency bigint, monetary double, avg_txn_amount double"
     base = spark.createDataFrame(rows, schema)
-    first = {tuple(r) for r in rfm_scores(base.repartition(1), rows_per_bucket=50, sample_rows=60).collect()}
-    second = {tuple(r) for r in rfm_scores(base.repartition(7, "monetary"), rows_per_bucket=50, sample_rows=60).collect()}
+    first = {tuple(r) for r in rfm_scores(base.repartition(1), partitions=12).collect()}
+    second = {tuple(r) for r in rfm_scores(base.repartition(7, "monetary"), partitions=12).collect()}
     assert first == second
 
 
@@ -76,6 +76,17 @@ def test_approximate_tiles_are_monotone_and_close(spark):
     assert all(a.hi <= b.lo for a, b in zip(by_value, by_value[1:]))
 
 
+@pytest.mark.parametrize("n", [1, 4, 7, 23, 59])
+def test_approximate_scores_of_few_customers_are_exact(spark, n):
+    rows = [(f"C{i}", i * 7 % n, i, None if i % 2 else float(i)) for i in range(n)]
+    rfm = spark.createDataFrame(rows, "customerId string, recency_days int, frequency long, monetary double")
+    approx = {r.customerId: r for r in approx_rfm_scores(rfm).collect()}
+    for exact in rfm_scores(rfm).collect():
+        got = approx[exact.customerId]
+        assert (got.r_score, got.f_score) == (exact.r_score, exact.f_score)
+        assert got.m_score == (1 if exact.monetary is None else exact.m_score)
+
+
 def test_approx_branch_summary_bounds(spark, sf01):
     from ledgerlens.plans import gold, reports
     exact = {r.branchNumber: r for r in gold.branch_summary(spark, sf01).collect()}
