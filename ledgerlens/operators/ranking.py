@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,9 +116,11 @@ def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
     placed = written(ranged.sortWithinPartitions(*columns).withColumn(_PLACE, F.monotonically_increasing_id()))
     part = F.shiftright(_PLACE, _PLACE_BITS)
     # One row for each partition, so these are few.
-    counts = placed.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
+    offsets, before = [], 0
+    for row in placed.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("rows")).orderBy(_PART).collect():
+        offsets.append((row[_PART], before))
+        before += row["rows"]
+    offsets = df.sparkSession.createDataFrame(offsets, f"{_PART} long, __before long")
     place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     return (placed.join(F.broadcast(offsets), part == F.col(_PART))
             .withColumn(rank_col, F.col("__before") + place + 1).drop(_PLACE, _PART, "__before"))
