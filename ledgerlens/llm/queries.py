@@ -78,9 +78,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                                                      F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
-    placed = sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS)
-    grown = sharding.assign_shards(placed, "doc_id", [1.0] * (SHARDS + 1), "grown_shard")
-    return (sharding.number_within_shards(grown, "shard", ["doc_id"])
+    # Both shards come from one key, also where doc_id is NULL and the row stands in for it.
+    record = sharding.stable_key(docs, "doc_id")
+    placed = (docs.withColumn("shard", sharding.rendezvous_shard(record, [1.0] * SHARDS))
+              .withColumn("grown_shard", sharding.rendezvous_shard(record, [1.0] * (SHARDS + 1))))
+    return (sharding.number_within_shards(placed, "shard", ["doc_id"])
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlens.llm import mixing, quality, sharding
+from ledgerlens.llm import mixing, quality, queries, sharding
 from ledgerlens.llm._common import word_count
 
 from .made_up import WORD, documents, prose
@@ -140,3 +140,11 @@ def test_every_pipeline_stage_takes_effect(spark, tmp_path):
 
 def test_pipeline_over_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, pipeline_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_documents_without_an_id_move_only_into_the_added_shard(spark, tmp_path):
+    docs = documents(spark, [prose(i, 5) for i in range(300)]).withColumn("doc_id", F.lit(None).cast("long"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.document_shards(spark, str(tmp_path)).collect()
+    assert len(rows) == 300 and len({row["shard"] for row in rows}) > 10
+    assert all(row["grown_shard"] in (row["shard"], queries.SHARDS) for row in rows)
