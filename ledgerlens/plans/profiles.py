@@ -119,8 +119,10 @@ def account_open_cohorts(spark: SparkSession, bronze_dir: str, as_of: dt.date |
         F.col("customerId").alias("__owner"), "segment").where(F.col("__owner").isNotNull())
     accounts = Layers(spark, bronze_dir).accounts.select(
         F.year("openDate").alias("open_year"), F.lower(F.trim(F.col("type"))).alias("account_type"), "cust_id")
+    # Counted per owner first: accounts without an owner, or of one busy owner, meet the segments as a few rows.
+    accounts = accounts.groupBy("open_year", "account_type", "cust_id").agg(F.count(F.lit(1)).alias("n"))
     joined = accounts.join(segments, F.col("cust_id") == F.col("__owner"), "left")
-    return joined.groupBy("open_year", "account_type", "segment").agg(F.count(F.lit(1)).alias("accounts"))
+    return joined.groupBy("open_year", "account_type", "segment").agg(F.sum("n").alias("accounts"))
 
 
 ACCOUNT_OPEN_COHORTS_SQL = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.RFM_SCORES) + """

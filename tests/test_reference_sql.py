@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, profiles, reports, segments, silver, spend
+from ledgerlens.plans import audit, builds, clusters, gold, gold_extras, postings, profiles, relationships, reports, segments, silver, spend
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -66,6 +66,9 @@ CASES = [
     (profiles.province_normalization_audit, profiles.PROVINCE_NORMALIZATION_AUDIT_SQL),
     (profiles.currency_exposure, profiles.CURRENCY_EXPOSURE_SQL),
     (profiles.account_open_cohorts, profiles.ACCOUNT_OPEN_COHORTS_SQL),
+    (relationships.customer_tenure, relationships.CUSTOMER_TENURE_SQL),
+    (relationships.dormant_accounts, relationships.DORMANT_ACCOUNTS_SQL),
+    (relationships.product_cross_sell, relationships.PRODUCT_CROSS_SELL_SQL),
 ]
 
 BUILD_CASES = [
@@ -75,6 +78,7 @@ BUILD_CASES = [
     (audit.bronze_audit, audit.BRONZE_AUDIT_SQL),
     (audit.silver_audit, audit.SILVER_AUDIT_SQL),
     (gold_extras.transaction_quarantine, gold_extras.TRANSACTION_QUARANTINE_SQL),
+    (postings.double_postings, postings.DOUBLE_POSTINGS_SQL),
 ]
 
 
