@@ -27,7 +27,9 @@ EQUIVALENT = (
     (r"per cent", "percent"),
 )
 
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}(©]*(copyright(\s+(\(c\)|©|\d).*|\s*$)|\(c\)\s.*|©.*)"
+# "(c)" also numbers list items: it opens a copyright line if a year follows, or no more than a name.
+_COPYRIGHT_LINE = (r"^[^\p{L}\p{N}(©]*(copyright(\s+(\(c\)|©|\d|[\[{<]).*|\s*$)|\(c\)\s+(.*\b(19|20)\d\d\b.*|\S+(\s+\S+){0,4}\s*$)"
+                   r"|©.*)")
 
 
 def canonical_line(line: Column) -> Column:
