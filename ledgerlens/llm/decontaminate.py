@@ -27,14 +27,26 @@ UNITS = ("mm", "cm", "km", "kg", "mg", "lb", "oz", "ml", "mph", "kmh", "hz", "kh
          "pounds", "ounces", "tons", "liters", "litres", "liter", "litre", "gallons", "seconds", "minutes", "hours", "hour",
          "days", "weeks", "months", "years", "dollars", "cents", "euros", "percent", "degrees")
 
-# A capital inside a sentence: the word before it ends in a letter, digit or comma.
-_NAME = r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)"
+# Words that open sentences without being names.
+FUNCTION_WORDS = (
+    "a an the this that these those there here it its he she we you they his her our your their my one some all each every both many most no "
+    "not and or but so yet if then than when whenever while where who whose whom what which why how is are was were am be do does did has have "
+    "had can could will would shall should may might must let in on at by to of for from with without after before during until since because "
+    "although though as once now next also however thus hence finally "
+    "der die das ein eine wer wie was wo wann warum welche es er sie wir ihr und oder aber wenn dann im in am auf mit nach von zu "
+    "le la les un une des il elle ils elles nous vous on qui que quel quelle comment combien quand si et ou mais dans sur avec pour par "
+    "el los las una unos unas qué quién cómo cuántos cuántas cuándo cuál y o pero en con por para de").split()
+
+# A capital inside a sentence, where the word before it ends in a letter, digit or comma, makes a name of any word;
+# at the start of a text, line or sentence it makes one of all but function words.
+_NAME = (r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)|(?<![\p{L}\p{N}\x01])(?!(?iu:" + "|".join(dict.fromkeys(FUNCTION_WORDS))
+         + r")(?!\p{L}))(\p{Lu}\p{Ll}+)")
 _TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\x01?\p{L}+"
 
 
 def tokens(text: Column) -> Column:
     """Numbers and words in order; names carry a leading mark (U+0001)."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, "\x01$1")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, "\x01$1$2")
     return F.regexp_extract_all(marked, F.lit(_TOKEN), F.lit(0))
 
 
