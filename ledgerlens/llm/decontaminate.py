@@ -5,8 +5,8 @@ with other numbers, names or units.  Both sides are turned into templates, in
 which such tokens are typed placeholders, and windows of template tokens are
 joined by hash.  Where enough of a benchmark item's windows occur in a
 document, the two texts are lined up and the values behind the placeholders
-compared: in a re-parameterised copy each value is replaced by the same other
-value throughout, in a chance match of templates it is not.
+compared: in a re-parameterised copy names and most other values are replaced by
+the same others throughout, in a chance match of templates they are not.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from ._common import broadcast_if_small
 
 WINDOW = 5
 LEAST_COVERED = 0.5
+# Shares of the names and units, and of all values, that a re-parameterised copy replaces consistently.
+LEAST_SAME_NAMES = 0.75
+LEAST_SAME_VALUES = 0.5
 
 # Units that take a placeholder, as whole words in lower case.
 UNITS = ("mm", "cm", "km", "kg", "mg", "lb", "oz", "ml", "mph", "kmh", "hz", "khz", "kw", "kwh", "meters", "metres", "meter",
@@ -66,11 +69,25 @@ def window_hashes(text: Column, window: int) -> Column:
     return held[0]
 
 
+def _agreeing(slots: Column, one: str, other: str) -> Column:
+    """How many slots carry the value of ``other`` that is the most common one for their value of ``one``."""
+    pairs = F.array_distinct(slots)
+
+    def most_common(value: Column) -> Column:
+        return F.array_max(F.transform(F.filter(pairs, lambda p: p[one] == value), lambda p: F.size(F.filter(slots, lambda s: s == p))))
+
+    values = F.array_distinct(F.transform(slots, lambda s: s[one]))
+    return F.aggregate(F.transform(values, most_common), F.lit(0), lambda total, n: total + n)
+
+
 def _same_replacements(ours: Column, theirs: Column) -> Column:
-    """Whether the values behind aligned placeholders are replaced one to one.
+    """Whether the values behind aligned placeholders are replaced consistently.
 
     Both are token lists of an item and of the stretch of a document that it was lined up with.
     Only placeholders whose neighbours agree count, so that a word put in or left out does no harm.
+
+    Names and units are replaced one to one.  Small numbers often coincide by chance: equal ones stand for
+    the same quantity only if the same word follows, and different ones may become equal.
     """
     def agree(i: Column) -> Column:
         return F.coalesce(template_token(F.get(ours, i)) == template_token(F.get(theirs, i)), F.lit(False))
@@ -78,10 +95,22 @@ def _same_replacements(ours: Column, theirs: Column) -> Column:
     def is_slot(i: Column) -> Column:
         return template_token(F.get(ours, i)).startswith("<") & agree(i) & (agree(i - 1) | agree(i + 1))
 
-    slots = F.filter(F.sequence(F.lit(0), F.size(ours) - 1), is_slot)
-    pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get(ours, i).alias("a"), F.get(theirs, i).alias("b"))))
-    return ((F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"]))) == F.size(pairs))
-            & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["b"]))) == F.size(pairs)))
+    def slot(i: Column) -> Column:
+        value = F.get(ours, i)
+        number = value.rlike(r"^\p{N}")
+        return F.struct(F.when(number, F.concat_ws(" ", value, F.lower(F.get(ours, i + 1)))).otherwise(value).alias("a"),
+                        F.get(theirs, i).alias("b"), number.alias("number"))
+
+    # Held in a list of one, so that the slots are found only once.
+    found = F.array(F.transform(F.filter(F.sequence(F.lit(0), F.size(ours) - 1), is_slot), slot))
+
+    def consistent(slots: Column) -> Column:
+        words, numbers = F.filter(slots, lambda s: ~s["number"]), F.filter(slots, lambda s: s["number"])
+        agreeing = F.least(_agreeing(words, "a", "b"), _agreeing(words, "b", "a"))
+        return ((agreeing >= LEAST_SAME_NAMES * F.size(words))
+                & (agreeing + _agreeing(numbers, "a", "b") >= LEAST_SAME_VALUES * F.size(slots)))
+
+    return F.exists(found, consistent)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
