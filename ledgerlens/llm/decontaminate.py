@@ -11,7 +11,7 @@ the same others throughout, in a chance match of templates they are not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import written
@@ -42,7 +42,7 @@ FUNCTION_WORDS = (
 
 # A capital inside a sentence, where the word before it ends in a letter, digit or comma, makes a name of any word;
 # at the start of a text, line or sentence it makes one of all but function words.
-_NAME = (r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)|(?<![\p{L}\p{N}\x01])(?!(?iu:" + "|".join(dict.fromkeys(FUNCTION_WORDS))
+_NAME = (r"(?=\p{Lu})(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)|(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}\x01])(?!(?:" + "|".join(dict.fromkeys(word.capitalize() for word in FUNCTION_WORDS))
          + r")(?!\p{L}))(\p{Lu}\p{Ll}+)")
 _TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\x01?\p{L}+"
 
@@ -121,6 +121,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``least_covered``.  Items shorter than a window match nothing, nor do missing texts.
     Rows that share a key count as one document.
 
+    An item with placeholders counts if its values are replaced consistently along any alignment that
+    holds a good part of it, so a changed copy does not hide a true one in the same document.
+
     The benchmark's windows are broadcast after they were counted; a larger benchmark is
     joined with a shuffle.  Only documents that may hold an item with placeholders are read again.
     """
@@ -128,21 +131,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                                      tokens(F.col(item_text)).alias("ours"), window_hashes(F.col(item_text), window).alias("hashes")))
     windows = (items.select("row", F.posexplode("hashes").alias("at", "hash")).groupBy("row", "hash").agg(F.min("at").alias("at")))
     windows = broadcast_if_small(written(windows))
-    sizes = items.select("row", "item", "ours", F.size(F.array_distinct("hashes")).alias("windows"),
+    sizes = items.select("row", "item", F.size(F.array_distinct("hashes")).alias("windows"),
                          F.exists("ours", lambda t: template_token(t).startswith("<")).alias("has_slots"))
 
-    hits = (docs.select(F.col(key).alias("key"), F.posexplode(window_hashes(F.col(text), window)).alias("pos", "hash"))
-            .join(windows, "hash").groupBy("key", "row", "at").agg(F.min("pos").alias("pos")))
-    found = (hits.groupBy("key", "row").agg(F.count(F.lit(1)).alias("shared"), F.mode(F.col("pos") - F.col("at")).alias("offset"))
-             .join(broadcast_if_small(sizes), "row").withColumn("covered", F.col("shared") / F.col("windows"))
-             .where(F.col("covered") >= least_covered))
-    found = written(found)
-
-    to_compare = broadcast_if_small(found.where("has_slots").withColumnRenamed("key", "in_key"))
-    start = F.greatest(F.col("offset"), F.lit(0)) + 1
-    theirs = F.slice(tokens(F.col("text")), start, F.size("ours"))
-    compared = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-                .join(to_compare, F.col("key").eqNullSafe(F.col("in_key"))).where(_same_replacements(F.col("ours"), theirs)))
+    hits = (docs.select(F.col(key).alias("key"), F.explode(window_hashes(F.col(text), window)).alias("hash"))
+            .join(windows, "hash").select("key", "row", "at").distinct())
+    found = written(hits.groupBy("key", "row").agg(F.count(F.lit(1)).alias("shared"))
+                    .join(broadcast_if_small(sizes), "row").withColumn("covered", F.col("shared") / F.col("windows"))
+                    .where(F.col("covered") >= least_covered))
+
+    to_compare = found.where("has_slots").select(F.col("key").alias("in_key"), F.col("row").alias("in_row"), "item", "windows", "covered")
+    to_compare = broadcast_if_small(to_compare)
+    keys = broadcast_if_small(to_compare.select("in_key").distinct())
+    # Rows that share a key are lined up one by one.
+    texts = written(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+                    .join(keys, F.col("key").eqNullSafe(F.col("in_key")), "left_semi")
+                    .select(F.monotonically_increasing_id().alias("text_row"), "key", "text"))
+    lined_up = (texts.select("text_row", "key", F.posexplode(window_hashes(F.col("text"), window)).alias("pos", "hash"))
+                .join(windows, "hash")
+                .groupBy("text_row", "key", "row", (F.col("pos") - F.col("at")).alias("offset")).agg(F.count(F.lit(1)).alias("held"))
+                .join(to_compare, F.col("key").eqNullSafe(F.col("in_key")) & (F.col("row") == F.col("in_row"))))
+    # Words put in or left out spread a copy over several offsets, so each needs only half of what the document does.
+    best = F.max("held").over(Window.partitionBy("text_row", "row"))
+    lined_up = (lined_up.withColumn("best", best).where(F.col("held") >= F.least(F.col("best"), F.col("windows") * least_covered / 2))
+                .groupBy("text_row", "row").agg(F.collect_set("offset").alias("offsets"), *[F.first(c).alias(c) for c in ("item", "covered")]))
+
+    def passes(theirs: Column, offset: Column) -> Column:
+        # A copy whose beginning is missing starts before the text does.
+        missing = F.greatest(-offset, F.lit(0))
+        size = F.size("ours")
+        return _same_replacements(F.slice("ours", missing + 1, size), F.slice(theirs, F.greatest(offset, F.lit(0)) + 1, size - missing))
+
+    # The tokens are held in a list of one, so that the text is split only once.
+    compared = (texts.join(broadcast_if_small(written(lined_up)), "text_row").join(broadcast_if_small(items.select("row", "ours")), "row")
+                .where(F.exists(F.array(tokens(F.col("text"))), lambda theirs: F.exists("offsets", lambda offset: passes(theirs, offset)))))
     columns = ["key", "item", "covered"]
     leaks = found.where(~F.col("has_slots")).select(*columns).unionByName(compared.select(*columns))
     return leaks.groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(F.max("covered").alias("covered"))
