@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ LEAST_COSINE = 0.9
 BORDER = 0.1
 # Centroids are fitted on a sample of this many vectors for each cell; all vectors are assigned and compared.
 TRAINING_PER_CELL = 40
+# The sample holds about this many vectors at most, however large the table.
+MOST_TRAINING = 1_000_000
 BLOCK_ROWS = 2048
 
 
@@ -40,16 +44,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def fit_cells(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
-    """Centroids of spherical k-means on unit vectors, started from evenly spaced rows."""
-    centroids = sample[np.linspace(0, len(sample) - 1, min(cells, len(sample))).astype(int)]
-    for _ in range(rounds):
-        nearest = (sample @ centroids.T).argmax(axis=1)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(lengths > 0, sums / np.where(lengths > 0, lengths, 1), centroids)
-    return centroids
+def fit_cells(sample: DataFrame, cells: int) -> np.ndarray:
+    """Centroids of spherical k-means over the column ``vector``; only they come to the driver."""
+    # Dividing by the largest component keeps very large and very small vectors in range.
+    scaled = (sample.withColumn("largest", F.array_max(F.transform("vector", F.abs)))
+              .select(array_to_vector(F.transform("vector", lambda c: c / F.col("largest"))).alias("features")))
+    model = KMeans(k=max(cells, 2), distanceMeasure="cosine", initMode="random", maxIter=10, seed=1).fit(scaled)
+    centroids = np.array(model.clusterCenters())
+    # A cell whose vectors cancel out has no direction.
+    return _unit(centroids[np.isfinite(centroids).all(axis=1)])
 
 
 def _assign(distinct: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -151,10 +154,8 @@ def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str) -> DataFra
         return rows.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"),
                            F.lit(True).alias("kept"))
     cells = math.ceil(math.sqrt(n))
-    sample = (distinct.where(F.pmod(F.xxhash64("node"), F.lit(n)) < TRAINING_PER_CELL * cells).select("node", "vector")
-              .toPandas().sort_values("node"))
-    sample = sample if len(sample) else distinct.limit(1).toPandas()
-    centroids = fit_cells(_unit(np.stack(sample["vector"]).astype("f8")), cells)
+    training = min(TRAINING_PER_CELL * cells, MOST_TRAINING)
+    centroids = fit_cells(distinct.where(F.pmod(F.xxhash64("node"), F.lit(n)) < training), cells)
 
     found = written(_links(written(_assign(distinct, centroids))))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

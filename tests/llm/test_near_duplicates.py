@@ -112,6 +112,15 @@ def test_vector_groups_against_all_cosines(spark):
     assert all(exact[row["component_id"]] == exact[row["vec_id"]] for row in got[:len(vectors)])
 
 
+def test_vectors_stay_on_executors(spark, monkeypatch):
+    frame = spark.createDataFrame([(i, [1.0, i % 7 * 10.0]) for i in range(50)], "vec_id long, embedding array<double>")
+
+    def refuse(self):
+        raise AssertionError("vectors were collected")
+    monkeypatch.setattr(type(frame), "toPandas", refuse)
+    assert embeddings.near_duplicate_vectors(frame, "vec_id", "embedding").count() == 50
+
+
 @pytest.mark.parametrize("run", [
     lambda docs: simhash.near_duplicate_groups(docs, "doc_id", "text"),
     lambda docs: line_dedup.remove_repeated_lines(docs, "doc_id", "text"),
