@@ -71,20 +71,21 @@ def _parts(found: DataFrame) -> DataFrame:
 def _completed(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have what completes them within ``scope`` characters.
 
-    An interval join: parts meet by text and stretch of ``scope`` characters, and a weak part
-    looks into its own stretch and those beside it.  It is a semi-join, so a text full
+    An interval join: parts meet by text and stretch of ``scope`` characters.  A part lies in every
+    stretch it covers, and a weak part looks into those beside them as well.  It is a semi-join, so a text full
     of parts makes no pairs.
     """
     names = [kind.name for kind in KINDS]
     needs = F.create_map(*[x for weak, others in COMPLETED_BY.items()
                            for x in (F.lit(names.index(weak)), F.array(*[F.lit(names.index(o)) for o in others]))])
-    stretch = F.floor(F.col("start") / scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     weak = (parts.where(F.col("kind") >= len(BASE_KINDS)).withColumn("needs", needs[F.col("kind")])
-            .withColumn("stretch", F.explode(F.sequence(stretch - 1, stretch + 1))))
+            .withColumn("stretch", F.explode(F.sequence(first - 1, last + 1))))
     others = parts.select(F.col("row").alias("o_row"), F.col("kind").alias("o_kind"), F.col("start").alias("o_start"),
-                          stretch.alias("o_stretch"))
+                          F.col("end").alias("o_end"), F.explode(F.sequence(first, last)).alias("o_stretch"))
+    gap = F.greatest("start", "o_start") - F.least("end", "o_end")
     near = ((F.col("row") == F.col("o_row")) & (F.col("stretch") == F.col("o_stretch"))
-            & F.array_contains("needs", F.col("o_kind")) & (F.abs(F.col("start") - F.col("o_start")) <= scope))
+            & F.array_contains("needs", F.col("o_kind")) & (gap <= scope))
     return weak.join(others, near, "left_semi").select(*parts.columns).distinct()
 
 
