@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, embeddings, licenses, line_dedup, mixing, quality, secrets, sharding, simhash, url_filter
+from . import decontaminate, embeddings, language, licenses, line_dedup, mixing, quality, secrets, sharding, simhash, url_filter
 from ._common import word_count
 
 SHARDS = 16
@@ -100,3 +100,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses of every document: ``doc_id``, ``digest``, ``license`` of the whole text, ``notices`` in its lines."""
     return licenses.scan_licenses(_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document: ``doc_id``, ``held_out``, ``lang_pred``, ``score``, ``accepted``.
+
+    A quarter of the documents, drawn by id, is held out: nothing is learned from them, so they show how often predictions are right.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = _table(spark, folder, "documents").withColumn("held_out", held_out)
+    learned = language.learn_languages(docs.where("not held_out"), "text", "lang")
+    return language.identify_language(docs.select("doc_id", "held_out", "text"), "text", learned).drop("text")
