@@ -3,8 +3,8 @@
 Two shapes are offered:
 
 * row level (``enrich``, ``attach_customer``): one output row per pair of a
-  transaction and an account row with the same id, through a salted join so a
-  hot account cannot overload one task;
+  transaction and an account row with the same id, with hot
+  accounts salted if the caller names them;
 * pre-aggregated (``account_activity`` + ``enriched_activity``): transactions
   are first reduced per account (and optionally month) with map-side
   combining, then joined.  Every KPI in this library is a sum, count or max,
@@ -105,16 +105,20 @@ def account_activity(transactions: DataFrame, by_month: bool = False,
     return tx.groupBy(*keys).agg(*_measures())
 
 
-def enriched_activity(transactions: DataFrame, accounts: DataFrame, by_month: bool = False,
-                      timed_only: bool = False) -> DataFrame:
-    """Per-account partials joined to every account row with that id.
+def attach_accounts(activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Partials of ``account_activity`` joined to every account row with that id.
 
     Columns: customerId, branchNumber, accountId, [month], last_time, rows,
     amount_sum, amount_n.  Summing any measure over any
     grouping of these rows equals the same aggregate over ``enrich`` rows.
     """
-    activity = account_activity(transactions, by_month, timed_only)
     lookup = weighted(account_lookup(accounts), _ACCOUNT_KEY)
     joined = repeat_copies(activity.join(lookup, F.col("accountId") == F.col(_ACCOUNT_KEY), "inner"))
-    month = ["month"] if by_month else []
+    month = ["month"] if "month" in activity.columns else []
     return joined.select("customerId", "branchNumber", "accountId", *month, *ACTIVITY_MEASURES)
+
+
+def enriched_activity(transactions: DataFrame, accounts: DataFrame, by_month: bool = False,
+                      timed_only: bool = False) -> DataFrame:
+    """Transactions reduced per account (and month), with the attributes of ``attach_accounts``."""
+    return attach_accounts(account_activity(transactions, by_month, timed_only), accounts)

@@ -1,9 +1,10 @@
 """Skew-safe equi-joins.
 
 A single key (for example the bank's clearing account) can hold a large share
-of all transactions, and NULL keys all hash to one partition.  A plain
-shuffle join would then send that share to one task.  Here hot keys are found
-from a bounded sample; their rows on the large side are spread over ``salts``
+of all transactions, and NULL keys all hash to one partition.  Adaptive
+execution splits such partitions of a batch join at run time, so by default the
+join is a plain one.  Where it does not (streams), or for callers who know their
+hot keys, they can be salted: hot keys are found from a bounded sample; their rows on the large side are spread over ``salts``
 sub-partitions by a seeded random salt, and the matching rows of the other
 side are replicated once per salt, so whichever salt a row draws (also on a
 task retry) it meets every matching row exactly once.  NULL keys are spread the same way (they
@@ -41,7 +42,7 @@ class HotKeys:
         return not self.keys
 
 
-NO_HOT_KEYS = HotKeys()
+NO_HOT_KEYS = HotKeys(spread_nulls=False)
 
 
 def detect_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,

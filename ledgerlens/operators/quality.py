@@ -64,8 +64,8 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
     """Child rows whose ``fk`` equals no parent ``pk``, with child multiplicity.
 
     NULL foreign keys are orphans.  Parent duplicates do not multiply rows
-    (anti join against distinct parent keys).  Hot foreign keys are salted;
-    NULL keys are spread.
+    (anti join against distinct parent keys).  ``hot`` names
+    foreign keys to salt.
     """
     # Distinct parent keys: copies of a parent id collapse on the map side.
     keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()

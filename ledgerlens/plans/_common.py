@@ -1,14 +1,13 @@
-"""Shared loading for the named jobs: raw tables, typed layer, hot keys."""
+"""Shared loading for the named jobs: raw tables, typed layer."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.conform import conform_accounts, conform_customers, conform_transactions
-from ledgerlens.operators.joins import HotKeys, detect_hot_keys
 from ledgerlens.sources.bronze import BronzeSource
 
 # Run date for recency and age.  The delivered extracts end on 2023-12-31, so
@@ -24,7 +23,6 @@ class Layers:
     spark: SparkSession
     bronze_dir: str
     as_of: dt.date | str = DEFAULT_AS_OF
-    _hot: HotKeys | None = field(default=None, repr=False)
 
     @property
     def source(self) -> BronzeSource:
@@ -56,9 +54,3 @@ class Layers:
     @property
     def transactions(self) -> DataFrame:
         return conform_transactions(self.bronze_transactions)
-
-    def hot_accounts(self) -> HotKeys:
-        """Account ids holding at least 1% of transactions (found once per run)."""
-        if self._hot is None:
-            self._hot = detect_hot_keys(self.bronze_transactions, "accountId")
-        return self._hot

@@ -92,8 +92,7 @@ def bronze_orphan_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def bronze_orphan_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Raw transactions whose accountId names no raw account (NULL included)."""
     layers = Layers(spark, bronze_dir)
-    return orphans(layers.bronze_transactions, layers.bronze_accounts, "accountId", "id",
-                   layers.hot_accounts())
+    return orphans(layers.bronze_transactions, layers.bronze_accounts, "accountId", "id")
 
 
 def bronze_audit(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
@@ -169,8 +168,7 @@ def silver_orphan_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def silver_orphan_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Typed transactions whose accountId names no typed account."""
     layers = Layers(spark, bronze_dir)
-    return orphans(layers.transactions, layers.bronze_accounts.select("id"), "accountId", "id",
-                   layers.hot_accounts())
+    return orphans(layers.transactions, layers.bronze_accounts.select("id"), "accountId", "id")
 
 
 def silver_audit(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,

@@ -1,8 +1,8 @@
 """Table builds: silver, gold, segments, clusters, and the full refresh.
 
-Each build replaces its tables whole (overwrite), so a run that stops part
-way is repaired by running it again: every step is deterministic given its
-inputs.  Builds return (table_name, row_count) of what they wrote.  Derived
+Each build replaces its tables together once all are written, so a run that
+stops part way leaves the tables of the last one, and running it again
+completes it.  Builds return (table_name, row_count) of what they wrote.  Derived
 tables that several later steps read are materialized once (checkpoint or a
 written table) instead of being recomputed per write.
 """
@@ -34,6 +34,11 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _publish(store: TableStore, frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    store.publish_all(frames)
+    return [(name, store.read(name).count()) for name in frames]
+
+
 def build_silver(store: TableStore, bronze: Layers) -> list[tuple[str, int]]:
     """Type the three raw tables and replace the silver tables."""
     frames = {
@@ -41,7 +46,7 @@ def build_silver(store: TableStore, bronze: Layers) -> list[tuple[str, int]]:
         "silver_customers": conform_customers(bronze.bronze_customers, bronze.as_of),
         "silver_transactions": conform_transactions(bronze.bronze_transactions),
     }
-    return [(name, store.publish(df, name).count()) for name, df in frames.items()]
+    return _publish(store, frames)
 
 
 def build_gold(store: TableStore, transactions: DataFrame, accounts: DataFrame,
@@ -56,22 +61,21 @@ def build_gold(store: TableStore, transactions: DataFrame, accounts: DataFrame,
     tables = gold_from_rollup(rollup, as_of)
     frames = {"gold_customer_rfm": tables.customer_rfm, "gold_branch_summary": tables.branch_summary,
               "gold_monthly_trend": tables.monthly_trend}
-    return [(name, store.publish(df, name).count()) for name, df in frames.items()]
+    return _publish(store, frames)
 
 
 def build_segments(store: TableStore, rfm: DataFrame) -> list[tuple[str, int]]:
     """Score and segment customers; replace gold_customer_segments."""
     segments = seg.rfm_segments(seg.rfm_scores(materialize(rfm)))
-    return [(SEGMENT_TABLE, store.publish(segments, SEGMENT_TABLE).count())]
+    return _publish(store, {SEGMENT_TABLE: segments})
 
 
 def build_clusters(store: TableStore, transactions: DataFrame, accounts: DataFrame,
                    k: int = 5, seed: int = 42) -> list[tuple[str, int]]:
     """Fit once, then replace gold_customer_clusters and gold_cluster_profile from that model."""
     run = ClusterRun.fit(rfm_snapshot(enriched_activity(transactions, accounts, timed_only=True)), k, seed)
-    clusters = store.publish(run.assigned(), "gold_customer_clusters")
-    profile = store.publish(cl.cluster_profile(clusters), "gold_cluster_profile")
-    return [("gold_customer_clusters", clusters.count()), ("gold_cluster_profile", profile.count())]
+    clusters = run.assigned()
+    return _publish(store, {"gold_customer_clusters": clusters, "gold_cluster_profile": cl.cluster_profile(clusters)})
 
 
 def silver_build(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -105,8 +109,8 @@ def full_refresh(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DE
                  store: TableStore | None = None) -> DataFrame:
     """Rebuild all nine silver and gold tables in dependency order.
 
-    Each step reads the tables written before it.  Every table is replaced
-    whole exactly once, so rerunning after a stop ends with the same tables.
+    Each step reads the tables written before it and replaces its own
+    together, so rerunning after a stop ends with the same tables.
     They lie in a database of their own by default, apart from those of the single builds.
     """
     store = store or TableStore(spark, database="ledgerlens_refresh")

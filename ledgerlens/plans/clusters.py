@@ -30,7 +30,7 @@ SNAPSHOT_COLUMNS = ["customerId", "recency_days", "frequency", "monetary", "avg_
 def tx_with_customer(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every typed transaction with its account's customer (NULL when unknown)."""
     layers = Layers(spark, bronze_dir)
-    return attach_customer(layers.transactions, layers.accounts, layers.hot_accounts())
+    return attach_customer(layers.transactions, layers.accounts)
 
 
 def tx_features(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def tx_enriched(spark: SparkSession, bronze_dir: str, view_name: str | None = "t
     out and duplicated account ids multiply.  Registered as a temp view.
     """
     layers = Layers(spark, bronze_dir)
-    out = enrich(layers.transactions, layers.accounts, layers.hot_accounts())
+    out = enrich(layers.transactions, layers.accounts)
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum
 from ledgerlens.operators.enrich import repeat_copies, weighted
-from ledgerlens.operators.joins import salted_join
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
+from ledgerlens.session import written
 from ledgerlens.sources.tables import TableStore
 
 LOSS_CAUSES = ["null_account", "unknown_account", "matched", "multiplied"]
@@ -49,12 +49,11 @@ def enrichment_loss(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def flag_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Typed transactions with ``reason``: the first failed check, NULL when clean.
 
-    Orphans are found with a salted left join against the distinct account
-    ids, so hot accounts and NULL ids are spread over tasks.
+    Orphans are found with a left join against the distinct account ids.
     """
     layers = Layers(spark, bronze_dir)
     ids = layers.accounts.where(F.col("id").isNotNull()).select(F.col("id").alias("__known")).distinct()
-    joined = salted_join(layers.transactions, ids, "accountId", "__known", "left", layers.hot_accounts())
+    joined = layers.transactions.join(ids, F.col("accountId") == F.col("__known"), "left")
     reason = (F.when(F.col("accountId").isNull(), "null_account")
               .when(F.col("__known").isNull(), "orphan_account")
               .when(F.col("amount").isNull(), "bad_amount")
@@ -67,27 +66,13 @@ def transaction_quarantine(spark: SparkSession, bronze_dir: str, store: TableSto
                            quarantine_table: str = "silver_transactions_quarantine") -> DataFrame:
     """Split typed transactions into clean rows and a quarantine with a reason.
 
-    Both halves are written in one pass, as one dataset partitioned by
-    ``reason``.  Clean rows (NULL reason) land in the default partition,
-    whose files hold exactly the typed columns: the clean table points there.
-    The quarantine table registers only the reason partitions.  Returns the
-    quarantined rows.
+    The checks run once; clean rows keep exactly the typed columns, and both
+    tables are replaced together.  Returns the quarantined rows.
     """
     store = store or TableStore(spark)
-    flagged = flag_transactions(spark, bronze_dir)
-    base = store.path("transaction_load")
-    store.publish(flagged, "transaction_load", partition_by=["reason"])
-    clean, quarantine = store.qualified(clean_table), store.qualified(quarantine_table)
-    spark.sql(f"DROP TABLE IF EXISTS {clean}")
-    typed = [f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields]
-    spark.sql(f"CREATE TABLE {clean} ({', '.join(typed[:-1])}) USING parquet "
-              f"LOCATION '{base}/reason=__HIVE_DEFAULT_PARTITION__'")
-    spark.sql(f"DROP TABLE IF EXISTS {quarantine}")
-    columns = ", ".join(typed)
-    spark.sql(f"CREATE TABLE {quarantine} ({columns}) USING parquet PARTITIONED BY (reason) LOCATION '{base}'")
-    for reason in QUARANTINE_REASONS:
-        spark.sql(f"ALTER TABLE {quarantine} ADD IF NOT EXISTS PARTITION (reason='{reason}') "
-                  f"LOCATION '{base}/reason={reason}'")
+    flagged = written(flag_transactions(spark, bronze_dir))
+    store.publish_all({clean_table: flagged.where(F.col("reason").isNull()).drop("reason"),
+                       quarantine_table: flagged.where(F.col("reason").isNotNull())})
     return store.read(quarantine_table)
 
 

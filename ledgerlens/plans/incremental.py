@@ -1,14 +1,17 @@
-"""Merging a new batch of transactions into customer RFM without a rebuild.
-
-RFM is kept as additive state per customer (latest time, rows, exact amount
-sum, non-NULL amount count) in ``{table}_state``; the RFM columns are derived
-from it.  A batch is reduced to the same state per customer, combined with
-the stored state of those customers only, and both the state and the RFM
-table are upserted by customer (only the hash buckets holding those
-customers are rewritten).
-Every state row names the last batch merged into it, so a batch that was
-stopped half-way can be merged again before the next one, and applied batch
-ids are recorded, so merging the same batch twice changes nothing.
+"""Working new deliveries into the KPI tables without a rebuild.
+
+KPIs are sums, counts, maxima and distinct counts over enriched transactions,
+so partial aggregates are all that has to be kept of earlier deliveries:
+
+* ``account_records``: the account rows delivered so far;
+* ``account_activity``: transactions per account id and month, also of accounts that are not known yet;
+* ``kpi_activity``: the same with the attributes of every matching account row.
+
+A delivery gains the enriched rows of its own transactions with all accounts,
+and those of earlier transactions with its own accounts.  Only customers,
+branches and months with a gain are computed again and replaced.  All tables
+change at once, together with the label of the delivery, so a stopped load can
+be repeated and a repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -18,100 +21,116 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import utc_date
-from ledgerlens.functions.money import exact_sum, mean_of_sum
-from ledgerlens.operators.conform import as_date_literal
-from ledgerlens.operators.enrich import enriched_activity
+from ledgerlens.functions.money import exact_sum
+from ledgerlens.operators import kpi
+from ledgerlens.operators.enrich import account_activity, attach_accounts
+from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
-from ledgerlens.session import materialize
+from ledgerlens.session import written
 from ledgerlens.sources.tables import TableStore
 
-STATE_COLUMNS = ["customerId", "last_time", "rows", "amount_sum", "amount_n", "last_batch"]
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
+# Per KPI table its key, and the columns with its transactions and their total.
+KPI_TABLES = {
+    "gold_customer_rfm": ("customerId", "frequency", "monetary"),
+    "gold_branch_summary": ("branchNumber", "transactions", "total_amount"),
+    "gold_monthly_trend": ("month", "transactions", "total_amount"),
+}
 
-def rfm_state(activity: DataFrame) -> DataFrame:
-    """Additive RFM state per customer from activity rows (NULL customer one row)."""
-    return activity.groupBy("customerId").agg(
-        F.max("last_time").alias("last_time"), F.sum("rows").alias("rows"),
-        exact_sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"))
 
+def _kpi_rows(table: str, activity: DataFrame, as_of: dt.date | str) -> DataFrame:
+    if table == "gold_customer_rfm":
+        return kpi.customer_rfm(activity, as_of)
+    return kpi.branch_summary(activity) if table == "gold_branch_summary" else kpi.monthly_trend(activity)
 
-def rfm_from_state(state: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """The published RFM columns of a state table at run date ``as_of``."""
-    return state.select(
-        "customerId",
-        F.datediff(as_date_literal(as_of), utc_date("last_time")).cast("int").alias("recency_days"),
-        F.col("rows").cast("bigint").alias("frequency"),
-        F.col("amount_sum").cast("double").alias("monetary"),
-        mean_of_sum(F.col("amount_sum"), F.col("amount_n")).alias("avg_txn_amount"))
+
+def load_delivery(store: TableStore, accounts: DataFrame, transactions: DataFrame, delivery: str,
+                  as_of: dt.date | str = DEFAULT_AS_OF, first: bool = False) -> dict[str, int]:
+    """Work typed accounts and transactions into the KPI tables; returns the number of rows updated in each.
+
+    ``delivery`` labels the load: one that is part of the tables already changes nothing and updates 0 rows.
+    With ``first`` the tables start anew.  Recency counts to ``as_of``; to move it for customers without new
+    transactions too, start anew.
+    """
+    if not first and store.has_batch("kpi_activity", delivery):
+        return dict.fromkeys(KPI_TABLES, 0)
+    new_records = accounts.select("id", "cust_id", "branchNumber", "type")
+    new_activity = written(account_activity(transactions, by_month=True))
+    if first:
+        gains = written(attach_accounts(new_activity, new_records))
+        activity = gains
+    else:
+        old_records, old_activity = store.read("account_records"), store.read("account_activity")
+        gains = written(attach_accounts(new_activity, old_records.unionByName(new_records))
+                        .unionByName(attach_accounts(old_activity, new_records)))
+        activity = store.read("kpi_activity").unionByName(gains)
+
+    changes = {}
+    for table, (key, _, _) in KPI_TABLES.items():
+        touched = gains.select(F.col(key).alias("__touched")).distinct()
+        rows = activity if first else activity.join(touched, F.col(key).eqNullSafe(F.col("__touched")), "left_semi")
+        changes[table] = _kpi_rows(table, rows, as_of)
+    parts = {"account_records": new_records, "account_activity": new_activity, "kpi_activity": gains}
+    if first:
+        store.publish_all({**changes, **parts}, batch=delivery)
+    else:
+        store.change({table: (df, [KPI_TABLES[table][0]]) for table, df in changes.items()}, parts, batch=delivery)
+    # A struct is never NULL, so a missing key counts as one.
+    counts = gains.agg(*[F.count_distinct(F.struct(key)).alias(table) for table, (key, _, _) in KPI_TABLES.items()])
+    return counts.first().asDict()
 
 
-def _applied(store: TableStore, ledger: str) -> set[str]:
-    if not store.exists(ledger):
-        return set()
-    # The ledger holds one short row per merged batch.
-    return {r[0] for r in store.read(ledger).select("batch_id").distinct().collect()}
+def _split(layers: Layers, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Transactions before ``cutoff``, and all others including those without a time."""
+    before = F.coalesce(F.col("txn_time") < F.lit(cutoff), F.lit(False))
+    return layers.transactions.where(before), layers.transactions.where(~before)
 
 
-def merge_rfm_batch(store: TableStore, batch_activity: DataFrame, batch_id: str,
-                    as_of: dt.date | str = DEFAULT_AS_OF, table: str = "gold_customer_rfm") -> DataFrame:
-    """Merge one batch (as activity rows) into the RFM state and the RFM table.
+def gold_incremental_load(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                          cutoff: dt.datetime = DEFAULT_CUTOFF, store: TableStore | None = None) -> DataFrame:
+    """Build the KPI tables from accounts and transactions before ``cutoff``, then work in all others.
 
-    The batch's customers get their combined state upserted into
-    ``{table}_state`` and their RFM row upserted into ``table``; other
-    customers' rows are not touched.  Idempotent per ``batch_id``.
+    Returns per table its rows, those that the second delivery updated, its transactions and their total.
     """
-    state_table, ledger = f"{table}_state", f"{table}_batches"
-    spark = store.spark
-    if batch_id in _applied(store, ledger):
-        return store.read(table).drop("key_bucket")
-    delta = rfm_state(batch_activity)
-    if store.exists(state_table):
-        known = store.read(state_table).select(*STATE_COLUMNS).alias("s")
-        d = delta.alias("d")
-        # Rows that a stopped attempt at this batch has already reached stay as they are.
-        merged = F.coalesce(F.col("s.last_batch") == batch_id, F.lit(False))
-        combined = (d.join(known, F.col("d.customerId").eqNullSafe(F.col("s.customerId")), "left")
-                    .select(F.col("d.customerId").alias("customerId"),
-                            F.greatest(F.col("d.last_time"), F.col("s.last_time")).alias("last_time"),
-                            F.when(merged, F.col("s.rows")).otherwise(
-                                F.col("d.rows") + F.coalesce(F.col("s.rows"), F.lit(0))).alias("rows"),
-                            F.when(merged, F.col("s.amount_sum"))
-                            .when(F.col("s.amount_sum").isNull(), F.col("d.amount_sum"))
-                            .when(F.col("d.amount_sum").isNull(), F.col("s.amount_sum"))
-                            .otherwise(F.col("d.amount_sum") + F.col("s.amount_sum")).alias("amount_sum"),
-                            F.when(merged, F.col("s.amount_n")).otherwise(
-                                F.col("d.amount_n") + F.coalesce(F.col("s.amount_n"), F.lit(0))).alias("amount_n")))
-    else:
-        combined = delta
-    # Materialized: the state upsert rewrites the table the combination was read from.
-    changed = materialize(combined.withColumn("last_batch", F.lit(batch_id)).select(*STATE_COLUMNS))
-    store.upsert(changed, state_table, "customerId")
-    result = store.upsert(rfm_from_state(changed, as_of), table, "customerId")
-    record = spark.createDataFrame([(batch_id,)], "batch_id string")
-    record.write.mode("append").format("parquet").option("path", store.path(ledger)).saveAsTable(store.qualified(ledger))
-    return result
+    store = store or TableStore(spark, database="ledgerlens_deliveries")
+    layers = Layers(spark, bronze_dir, as_of)
+    opened = F.coalesce(F.col("openDate") < F.lit(cutoff.date()), F.lit(False))
+    early, late = _split(layers, cutoff)
+    load_delivery(store, layers.accounts.where(opened), early, "first", as_of, first=True)
+    updated = load_delivery(store, layers.accounts.where(~opened), late, "second", as_of)
+    report = [store.read(table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                    F.lit(updated[table]).cast("long").alias("updated_rows"),
+                                    F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("transactions"),
+                                    exact_sum(total).alias("total_amount"))
+              for table, (_, count, total) in KPI_TABLES.items()]
+    return report[0].unionByName(report[1]).unionByName(report[2])
 
 
 def customer_rfm_upsert(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                        cutoff: dt.datetime = DEFAULT_CUTOFF, store: TableStore | None = None,
-                        table: str = "gold_customer_rfm") -> DataFrame:
-    """Build RFM from rows before ``cutoff``, merge the rest as one batch (twice), publish.
-
-    The second merge of the same batch is a no-op, so the result equals RFM
-    over all rows.
-    """
+                        cutoff: dt.datetime = DEFAULT_CUTOFF, store: TableStore | None = None) -> DataFrame:
+    """gold_customer_rfm built from transactions before ``cutoff``, with all others merged in as one batch."""
     store = store or TableStore(spark, database="ledgerlens_incremental")
     layers = Layers(spark, bronze_dir, as_of)
-    tx, accounts = layers.transactions, layers.accounts
-    before = F.col("txn_time") < F.lit(cutoff)
-    initial = rfm_state(enriched_activity(tx.where(before), accounts))
-    initial = materialize(initial.withColumn("last_batch", F.lit(None).cast("string")))
-    store.publish_keyed(initial, f"{table}_state", "customerId")
-    store.publish_keyed(rfm_from_state(initial, as_of), table, "customerId")
-    store.publish(spark.createDataFrame([], "batch_id string"), f"{table}_batches")
-    batch = enriched_activity(tx.where(~before | F.col("txn_time").isNull()), accounts)
-    batch_id = f"from-{cutoff.isoformat()}"
-    merge_rfm_batch(store, batch, batch_id, as_of, table)
-    return merge_rfm_batch(store, batch, batch_id, as_of, table)
+    early, late = _split(layers, cutoff)
+    load_delivery(store, layers.accounts, early, "before", as_of, first=True)
+    load_delivery(store, layers.accounts.limit(0), late, f"from {cutoff.isoformat()}", as_of)
+    return store.read("gold_customer_rfm")
+
+
+# Reference SQL (DuckDB dialect).
+
+GOLD_INCREMENTAL_LOAD_SQL = _sql.with_ctes(*_sql.GOLD_BASE, _sql.CUSTOMER_RFM, _sql.BRANCH_SUMMARY, _sql.MONTHLY_TREND, """
+gains AS (
+  SELECT a.cust_id AS customerId, a.branchNumber, date_trunc('month', t.txn_time) AS month
+  FROM silver_transactions t JOIN silver_accounts a ON t.accountId = a.id
+  WHERE NOT (coalesce(t.txn_time < TIMESTAMP '2023-07-01', false) AND coalesce(a.openDate < DATE '2023-07-01', false)))""") + """
+SELECT 'gold_customer_rfm' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT customerId FROM gains)) AS updated_rows,
+       CAST(sum(frequency) AS BIGINT) AS transactions, sum(monetary) AS total_amount FROM customer_rfm
+UNION ALL SELECT 'gold_branch_summary', CAST(count(*) AS BIGINT),
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT branchNumber FROM gains)),
+       CAST(sum(transactions) AS BIGINT), sum(total_amount) FROM branch_summary
+UNION ALL SELECT 'gold_monthly_trend', CAST(count(*) AS BIGINT),
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT month FROM gains)),
+       CAST(sum(transactions) AS BIGINT), sum(total_amount) FROM monthly_trend"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
 from ledgerlens.operators.conform import as_date_literal
-from ledgerlens.operators.joins import detect_hot_keys, salted_join
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.plans.segments import rfm_segments
@@ -35,14 +34,13 @@ def dormant_accounts(spark: SparkSession, bronze_dir: str, as_of: dt.date | str
                      days: int = 365) -> DataFrame:
     """Accounts without a transaction in the ``days`` before ``as_of``, with balance and last activity.
 
-    Transactions are reduced to one date per account before they meet the accounts, and account
-    ids that are missing or delivered very often are spread over tasks.
+    Transactions are reduced to one date per account before they meet the accounts.
     """
     layers = Layers(spark, bronze_dir, as_of)
     today = as_date_literal(as_of)
     last = (layers.transactions.where(F.col("accountId").isNotNull() & (utc_date("txn_time") < today))
             .groupBy(F.col("accountId").alias("__active")).agg(utc_date(F.max("txn_time")).alias("last_txn_date")))
-    joined = salted_join(layers.accounts, last, "id", "__active", "left", detect_hot_keys(layers.bronze_accounts, "id"))
+    joined = layers.accounts.join(last, F.col("id") == F.col("__active"), "left")
     return (joined.where(F.col("last_txn_date").isNull() | (F.col("last_txn_date") < F.date_sub(today, days)))
             .select(F.col("id").alias("accountId"), F.col("cust_id").alias("customerId"), F.col("type").alias("accountType"),
                     "branchNumber", "openDate", "balance", "last_txn_date",

@@ -73,7 +73,7 @@ def start_monthly_trend(spark: SparkSession, bronze_dir: str, store: TableStore,
             "month", F.col("rows").cast("bigint").alias("transactions"),
             F.col("amount_sum").cast("double").alias("total_amount"),
             mean_of_sum(F.col("amount_sum"), F.col("amount_n")).alias("avg_amount"))
-        store.upsert(rows, table, "month", buckets=8)
+        store.upsert(rows, table, "month")
 
     return _run(months, f"monthly_{table}", store, upsert, available_now)
 
@@ -122,14 +122,14 @@ def start_branch_summary(spark: SparkSession, bronze_dir: str, store: TableStore
                         F.col("rows").cast("bigint").alias("transactions"),
                         F.col("amount_sum").cast("double").alias("total_amount"),
                         mean_of_sum(F.col("amount_sum"), F.col("amount_n")).alias("avg_txn_amount")))
-        store.upsert(rows, table, "branchNumber", buckets=16)
+        store.upsert(rows, table, "branchNumber")
 
     return _run(fine, f"branch_{table}", store, upsert, available_now)
 
 
 def _finish(query: StreamingQuery, store: TableStore, table: str) -> DataFrame:
     query.awaitTermination()
-    return store.read(table).drop("key_bucket")
+    return store.read(table)
 
 
 def stream_monthly_trend(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,

@@ -38,7 +38,5 @@ def transactions_stream_ingest(spark: SparkSession, bronze_dir: str, store: Tabl
     """
     store = store or default_stream_store(spark, bronze_dir)
     start_ingest(spark, bronze_dir, store, table).awaitTermination()
-    if not store.exists(table):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.qualified(table)} USING parquet "
-                  f"LOCATION '{store.path(table)}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {store.qualified(table)} USING parquet LOCATION '{store.path(table)}'")
     return spark.read.parquet(store.path(table))

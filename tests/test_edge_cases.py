@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum
 from ledgerlens.functions.parse import parse_instant, parse_int, parse_mdy_date
 from ledgerlens.operators.clustering import fit_clusters
 from ledgerlens.plans import catalog, gold, gold_extras, incremental
+from ledgerlens.plans._common import Layers
 from ledgerlens.sources.tables import TableStore
 from tests.fixtures import account, txn, write_bronze
 
@@ -49,34 +49,22 @@ def test_attaching_raw_files_leaves_existing_tables_alone(spark, sf001):
 
 
 def test_tables_outlive_the_catalog(spark, store):
-    store.publish_keyed(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "t", "k")
+    store.publish(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "t")
     # As in a new session whose catalog knows nothing.
     later = TableStore(spark, database=f"{store.database}_later", location=store.location)
     table = later.upsert(spark.createDataFrame([("b", 3)], "k string, v int"), "t", "k")
     assert sorted(map(tuple, table.collect())) == [("a", 1), ("b", 3)]
 
 
-@pytest.mark.parametrize("stop_before", ["gold_customer_rfm", "gold_customer_rfm_batches"])
-def test_a_stopped_merge_can_be_repeated(spark, store, monkeypatch, stop_before):
-    activity = spark.createDataFrame([("C1", 1, 5.0, 1)], "customerId string, rows long, amount_sum double, amount_n long").withColumn(
-        "last_time", F.lit("2023-01-01").cast("timestamp"))
-    incremental.merge_rfm_batch(store, activity, "first")
-    upsert, qualified = TableStore.upsert, TableStore.qualified
-
-    def stopping_upsert(self, changes, name, *args, **options):
-        if name == stop_before:
-            raise RuntimeError("stopped")
-        return upsert(self, changes, name, *args, **options)
-
-    def stopping_name(self, name):
-        if name == stop_before == "gold_customer_rfm_batches":
-            raise RuntimeError("stopped")
-        return qualified(self, name)
-
+def test_a_stopped_load_can_be_repeated(spark, store, monkeypatch):
+    folder = write_bronze(spark, [], [account("A1", "C1", "1")], [txn("A1", "5", "2023-01-01 00:00:00")])
+    layers = Layers(spark, folder)
+    incremental.load_delivery(store, layers.accounts, layers.transactions, "first", first=True)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(TableStore, "upsert", stopping_upsert)
-        patch.setattr(incremental, "_applied", lambda *_: set())
-        patch.setattr(TableStore, "qualified", stopping_name)
-        incremental.merge_rfm_batch(store, activity, "second")
-    row = incremental.merge_rfm_batch(store, activity, "second").first()
-    assert (row.customerId, row.frequency, row.monetary) == ("C1", 2, 10.0)
+        patch.setattr(TableStore, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        incremental.load_delivery(store, layers.accounts.limit(0), layers.transactions, "second")
+    assert store.read("gold_customer_rfm").first().frequency == 1
+    for _ in range(2):
+        incremental.load_delivery(store, layers.accounts.limit(0), layers.transactions, "second")
+        row = store.read("gold_customer_rfm").first()
+        assert (row.customerId, row.frequency, row.monetary) == ("C1", 2, 10.0)
