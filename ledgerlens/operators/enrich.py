@@ -89,9 +89,9 @@ def _measures() -> list:
             F.count("amount").alias("amount_n")]
 
 
-def account_activity(transactions: DataFrame, by_month: bool = False,
-                     timed_only: bool = False) -> DataFrame:
-    """Per account id (and UTC month): latest time, rows, exact amount sum, non-NULL amounts.
+def account_activity(transactions: DataFrame, by_month: bool = False, timed_only: bool = False,
+                     by: str | None = None) -> DataFrame:
+    """Per account id (and UTC month, and column ``by``): latest time, rows, exact amount sum, non-NULL amounts.
 
     Rows without an account id are dropped: they can match no account.
     ``timed_only`` keeps only rows with a time (the snapshot RFM input).
@@ -102,20 +102,22 @@ def account_activity(transactions: DataFrame, by_month: bool = False,
     keys = [F.col("accountId")]
     if by_month:
         keys.append(utc_month_start("txn_time").alias("month"))
+    if by:
+        keys.append(F.col(by))
     return tx.groupBy(*keys).agg(*_measures())
 
 
 def attach_accounts(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """Partials of ``account_activity`` joined to every account row with that id.
 
-    Columns: customerId, branchNumber, accountId, [month], last_time, rows,
-    amount_sum, amount_n.  Summing any measure over any
+    Columns: customerId, branchNumber, accountId, [further keys of the partials], last_time,
+    rows, amount_sum, amount_n.  Summing any measure over any
     grouping of these rows equals the same aggregate over ``enrich`` rows.
     """
     lookup = weighted(account_lookup(accounts), _ACCOUNT_KEY)
     joined = repeat_copies(activity.join(lookup, F.col("accountId") == F.col(_ACCOUNT_KEY), "inner"))
-    month = ["month"] if "month" in activity.columns else []
-    return joined.select("customerId", "branchNumber", "accountId", *month, *ACTIVITY_MEASURES)
+    keys = [c for c in activity.columns if c not in ("accountId", *ACTIVITY_MEASURES)]
+    return joined.select("customerId", "branchNumber", "accountId", *keys, *ACTIVITY_MEASURES)
 
 
 def enriched_activity(transactions: DataFrame, accounts: DataFrame, by_month: bool = False,

@@ -27,9 +27,9 @@ def _rolled() -> list:
             exact_sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n")]
 
 
-def _rfm_select(grouped: DataFrame, anchor) -> DataFrame:
+def _rfm_select(grouped: DataFrame, anchor, *keys: str) -> DataFrame:
     return grouped.select(
-        "customerId",
+        *keys, "customerId",
         F.datediff(anchor, utc_date("last_time")).cast("int").alias("recency_days"),
         F.col("rows").cast("bigint").alias("frequency"),
         F.col("amount_sum").cast("double").alias("monetary"),
@@ -43,6 +43,11 @@ def customer_rfm(activity: DataFrame, as_of: dt.date | str) -> DataFrame:
     return _rfm_select(grouped, as_date_literal(as_of))
 
 
+def customer_rfm_at(activity: DataFrame, day: str) -> DataFrame:
+    """``customer_rfm`` of the activity rows of each ``day`` (a date column), with recency to that day."""
+    return _rfm_select(activity.groupBy(day, "customerId").agg(*_rolled()), F.col(day), day)
+
+
 def rfm_snapshot(activity: DataFrame, materialize_groups: bool = True) -> DataFrame:
     """RFM with recency from the newest time in the data (no run date).
 

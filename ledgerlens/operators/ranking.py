@@ -140,6 +140,42 @@ def tile_of_rank(rank: Column, n: Column | int, tiles: int = 5) -> Column:
     return F.when(rank <= cut, big).otherwise(small).cast("int")
 
 
+def equal_tiles(df: DataFrame, columns: dict[str, str], key: str, tiles: int = 5, by: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Adds equal-count tiles (``ntile``) of several measures, each within the groups of ``by`` (never NULL) if given.
+
+    ``columns`` names the measure of each tile column.  Measures ascend, NULL first, with ties by ``key``.  Only
+    (measure, key) pairs are sorted, all at once; the first pair of each tile then tells every row its tile.  Those come to the
+    driver: one fewer than there are tiles, for each measure and group.  ``df`` is read twice; pass a materialized frame.
+    """
+    group = F.col(by) if by else F.lit(0)
+    pairs = df.select(group.alias("group"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("of"), F.col(measure).cast("double").alias("value"), F.col(key).alias("key"))
+        for i, measure in enumerate(columns.values())])))
+    ranked = global_rank(pairs, [OrderBy("group"), OrderBy("of"), OrderBy("value"), OrderBy("key")], "rank", partitions)
+    sizes = ranked.groupBy("group", "of").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"))
+    short = F.floor(F.col("n") / tiles)
+    starts = F.array(*[short * j + F.least(F.lit(j), F.col("n") - short * tiles) for j in range(1, tiles)])
+    rows = (ranked.join(sizes, ["group", "of"]).where(F.array_contains(starts, F.col("rank") - F.col("first")))
+            .select("group", "of", "value", "key").orderBy("rank").collect())
+
+    key_type = df.schema[key].dataType
+    tile_columns = {}
+    for i, (column, measure) in enumerate(columns.items()):
+        firsts = {}
+        for row in rows:
+            if row["of"] == i:
+                firsts.setdefault(row["group"], []).append(F.struct(F.lit(row["value"]).cast("double"), F.lit(row["key"]).cast(key_type)))
+        tile = F.lit(1)
+        if firsts:
+            lists = {g: F.array(*structs) for g, structs in firsts.items()}
+            own = F.element_at(F.create_map(*[c for g, cuts in lists.items() for c in (F.lit(g), cuts)]), group) if by else lists[0]
+            pair = F.struct(F.col(measure).cast("double"), F.col(key))
+            tile = F.coalesce(F.size(F.filter(own, lambda cut: cut <= pair)), F.lit(0)) + 1
+        tile_columns[column] = tile.cast("int")
+    return df.withColumns(tile_columns)
+
+
 def approximate_tiles(df: DataFrame, order: Sequence[OrderBy], tile_col: str, tiles: int = 5,
                       sample_rows: int = 200_000, seed: int = 5) -> DataFrame:
     """Adds ``tile_col`` from sampled cut points, with no sort or window.

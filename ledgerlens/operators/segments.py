@@ -1,7 +1,7 @@
 """RFM quintile scores, rule-based segments and segment value reports.
 
 Scores are exact equal-count quintiles over all customers, computed with the
-bucketed global rank of ``operators.ranking`` (no single-partition window).
+global rank of ``operators.ranking`` (no single-partition window).
 Ties are broken by customer id, so scores do not depend on partitioning.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum, mean_of_sum, round_half_up, to_money
-from ledgerlens.operators.ranking import OrderBy, approximate_tiles, global_rank, tile_of_rank
+from ledgerlens.operators.ranking import OrderBy, approximate_tiles, equal_tiles
 
 TILES = 5
 
@@ -29,23 +29,15 @@ def _score_order(metric: str, key: str) -> list[OrderBy]:
     return [OrderBy(metric), OrderBy(key)]
 
 
-def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, partitions: int | None = None) -> DataFrame:
+def rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES, partitions: int | None = None,
+               by: str | None = None) -> DataFrame:
     """Adds r_score, f_score, m_score: ascending equal-count tiles, NULL first,
     ties by ``key``; the recency score is ``tiles + 1`` minus its tile.
 
-    ``rfm`` is read several times; pass a materialized frame.
+    With ``by`` each of its values is scored by itself.  ``rfm`` is read several times; pass a materialized frame.
     """
-    n = rfm.count()
-    scored = rfm
-    for metric, score, invert in (("recency_days", "r_score", True),
-                                  ("frequency", "f_score", False),
-                                  ("monetary", "m_score", False)):
-        rank_col = f"__rank_{score}"
-        scored = global_rank(scored, _score_order(metric, key), rank_col, partitions)
-        tile = tile_of_rank(F.col(rank_col), n, tiles)
-        scored = scored.withColumn(score, (F.lit(tiles + 1) - tile if invert else tile).cast("int")) \
-                       .drop(rank_col)
-    return scored
+    scored = equal_tiles(rfm, {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}, key, tiles, by, partitions)
+    return scored.withColumn("r_score", F.lit(tiles + 1) - F.col("r_score"))
 
 
 def approx_rfm_scores(rfm: DataFrame, key: str = "customerId", tiles: int = TILES,

@@ -92,6 +92,13 @@ def kmeans_fit(spark: SparkSession, bronze_dir: str, k: int = 5, seed: int = 42)
     return cl.centroids_frame(spark, cluster_run(spark, bronze_dir, k, seed).model)
 
 
+def cluster_count_search(spark: SparkSession, bronze_dir: str, most: int = 10) -> DataFrame:
+    """How well 2 to ``most`` clusters fit the standardized snapshot RFM: ``k``, ``within_ss``, ``silhouette``, ``smallest_cluster``."""
+    points = materialize(rfm_standardized(spark, bronze_dir).select(*cl.Z_FEATURES))
+    return spark.createDataFrame(cl.compare_cluster_counts(points, most),
+                                 "k int, within_ss double, silhouette double, smallest_cluster bigint")
+
+
 def customer_clusters(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each snapshot customer with the id of its nearest centroid."""
     return cluster_run(spark, bronze_dir).assigned()
