@@ -17,6 +17,7 @@ be repeated and a repeated one changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,20 @@ KPI_TABLES = {
 }
 
 
-def _kpi_rows(table: str, activity: DataFrame, as_of: dt.date | str) -> DataFrame:
+def kpi_rows(table: str, activity: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The rows of a KPI table over enriched activity by month."""
     if table == "gold_customer_rfm":
         return kpi.customer_rfm(activity, as_of)
     return kpi.branch_summary(activity) if table == "gold_branch_summary" else kpi.monthly_trend(activity)
 
 
+def kpi_totals(rows: DataFrame, table: str) -> DataFrame:
+    """One row with ``table_name``, ``row_count``, ``transactions`` and ``total_amount`` of a KPI table."""
+    _, count, total = KPI_TABLES[table]
+    return rows.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                    F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("transactions"), exact_sum(total).alias("total_amount"))
+
+
 def load_delivery(store: TableStore, accounts: DataFrame, transactions: DataFrame, delivery: str,
                   as_of: dt.date | str = DEFAULT_AS_OF, first: bool = False) -> dict[str, int]:
     """Work typed accounts and transactions into the KPI tables; returns the number of rows updated in each.
@@ -70,7 +79,7 @@ def load_delivery(store: TableStore, accounts: DataFrame, transactions: DataFram
     for table, (key, _, _) in KPI_TABLES.items():
         touched = gains.select(F.col(key).alias("__touched")).distinct()
         rows = activity if first else activity.join(touched, F.col(key).eqNullSafe(F.col("__touched")), "left_semi")
-        changes[table] = _kpi_rows(table, rows, as_of)
+        changes[table] = kpi_rows(table, rows, as_of)
     parts = {"account_records": new_records, "account_activity": new_activity, "kpi_activity": gains}
     if first:
         store.publish_all({**changes, **parts}, batch=delivery)
@@ -99,12 +108,8 @@ def gold_incremental_load(spark: SparkSession, bronze_dir: str, as_of: dt.date |
     early, late = _split(layers, cutoff)
     load_delivery(store, layers.accounts.where(opened), early, "first", as_of, first=True)
     updated = load_delivery(store, layers.accounts.where(~opened), late, "second", as_of)
-    report = [store.read(table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                                    F.lit(updated[table]).cast("long").alias("updated_rows"),
-                                    F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("transactions"),
-                                    exact_sum(total).alias("total_amount"))
-              for table, (_, count, total) in KPI_TABLES.items()]
-    return report[0].unionByName(report[1]).unionByName(report[2])
+    report = [kpi_totals(store.read(table), table).withColumn("updated_rows", F.lit(updated[table]).cast("long")) for table in KPI_TABLES]
+    return reduce(DataFrame.unionByName, report).select("table_name", "row_count", "updated_rows", "transactions", "total_amount")
 
 
 def customer_rfm_upsert(spark: SparkSession, bronze_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
