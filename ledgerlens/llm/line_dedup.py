@@ -5,9 +5,10 @@ line goes when an earlier one is similar: Jaccard similarity 0.8 or more.
 Similar sets must share a token among the first few of each once tokens stand
 in one order for all lines.  Rare tokens come first, so few lines meet:
 
-1. Tokens that make up more than a small share of all are listed with their
-   frequency; the others are equally rare and ordered by hash.
-2. Lines meet in the tokens of their prefixes.  Where two different sets
+1. Token frequencies are estimated for all text in a table of fixed size, where
+   tokens share places.  They only give the order, so estimates are enough.
+2. Prefix tokens are dealt into buckets as packed numbers, and only those of
+   several lines become rows.  Lines meet in them.  Where two different sets
    meet, length and position filters discard pairs that cannot be similar.
    So does the number of tokens that their prefixes share.
 3. Every line is compared with the earliest line of each meeting first, which
@@ -15,7 +16,7 @@ in one order for all lines.  Rare tokens come first, so few lines meet:
    are not settled are compared with the rest of their meetings.
 
 Token lists are not stored; they are read again for the lines to compare.
-Tokens and sets are told apart by 62- and 64-bit hashes.
+Tokens and sets are told apart by 52- and 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -40,13 +41,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 # Similarity of 0.8 as a fraction, so that bounds are whole numbers.
 SIMILAR, OUT_OF = 4, 5
-# A token counts as frequent from one in this many of all tokens, so there are at most as many.
-FREQUENT_ONE_IN = 100_000
+# Places of the frequency table, and the parts in which it is added up.
+SLOTS, BLOCKS = 1 << 20, 64
 TEXT_BYTES_AT_ONCE = 4 << 20
-# Bits of the filter for tokens of more than one set (16 MB); where many more tokens are shared it only filters less.
-SLOTS = 1 << 27
-
-_FREQUENT = 1 << 62
+# Prefix tokens that one task sorts at once (20 bytes each).
+TOKENS_AT_ONCE = 2_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -114,15 +113,11 @@ def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return row, number, line[starts_shingle], _mix(sums[starts_shingle]) >> np.uint64(2)
 
 
-def _ordered(line: np.ndarray, tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct tokens of each line, rare ones first; ``frequent`` lists the others by frequency."""
-    tokens = tokens.astype(np.int64)
-    if len(frequent):
-        by_value = np.argsort(frequent)
-        at = np.minimum(np.searchsorted(frequent, tokens, sorter=by_value), len(frequent) - 1)
-        tokens = np.where(frequent[by_value[at]] == tokens, _FREQUENT + by_value[at], tokens)
+def _ordered(line: np.ndarray, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens of each line, rare ones first; the upper bits of each token become its rank."""
+    tokens = ranks[tokens % SLOTS].astype(np.uint64) << np.uint64(52) | tokens >> np.uint64(10)
     # Sorting by one number is much faster; the full order is needed only if two tokens of a line share its leading bits.
-    leading = line.astype(np.uint64) << np.uint64(40) | tokens.astype(np.uint64) >> np.uint64(23)
+    leading = line.astype(np.uint64) << np.uint64(40) | tokens >> np.uint64(23)
     order = np.argsort(leading)
     same = leading[order[1:]] == leading[order[:-1]]
     if (same & (tokens[order[1:]] != tokens[order[:-1]])).any() or (len(line) and line[-1] >> 24):
@@ -130,32 +125,32 @@ def _ordered(line: np.ndarray, tokens: np.ndarray, frequent: np.ndarray) -> tupl
     line, tokens = line[order], tokens[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
-    return line[new], tokens[new]
-
+    return line[new], tokens[new].view(np.int64)
 
-def _frequent_tokens(docs: DataFrame) -> np.ndarray:
-    """Frequent tokens, the rarest of them first.
 
-    Each piece of text reports the tokens that are frequent in it; whatever is frequent in all
-    of the text is so in some piece.
-    """
+def _token_ranks(docs: DataFrame) -> np.ndarray:
+    """How frequent tokens are, by place in the table: from 0 to 1023 on a logarithmic scale."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
         for piece in _pieces(batches):
-            _, _, _, tokens = _line_tokens(piece.column("text"))
-            values, counts = np.unique(tokens, return_counts=True)
-            often = counts >= max(2, len(tokens) / FREQUENT_ONE_IN)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(values[often].astype(np.int64), -1)),
-                                              pa.array(np.append(counts[often], len(tokens)))], ["token", "n"])
+            counts += np.bincount((_line_tokens(piece.column("text"))[3] % SLOTS).astype(np.int64), minlength=SLOTS)
+        blocks = [part.astype(np.int32).tobytes() for part in np.split(counts, BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks)], ["block", "counts"])
 
-    counts = written(docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
-    total = counts.where("token = -1").agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where((F.col("token") >= 0) & (F.col("n") >= max(2, total / FREQUENT_ONE_IN))).toPandas()
-    return frequent.sort_values(["n", "token"])["token"].to_numpy(np.int64)
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py(), np.int32).astype(np.int64) for part in table["counts"])
+        return pa.table({"block": table["block"][:1], "counts": [np.minimum(total, 2 ** 31 - 1).astype(np.int32).tobytes()]})
 
+    schema = "block int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).orderBy("block").collect()
+    counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.int32) if rows else np.zeros(SLOTS, np.int32)
+    return (np.log2(counts + 1.0) * 32).astype(np.uint16)
 
-def _tokenised(docs: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
-    """One row per line with words: ``key``, ``line``, ``set_id``, ``size`` and ``tokens``.
 
+def _tokenised(docs: DataFrame, ranks: np.ndarray, whole: bool) -> DataFrame:
+    """One row per line with words: ``at``, ``set_id``, ``size`` and ``tokens``.
+
+    ``at`` is the line's place in the collection: the document's key, the digest of its text, and the number of the line.
     ``tokens`` holds the prefix only, unless ``whole`` is set; then only lines in the column ``wanted`` come out.
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +166,7 @@ def _tokenised(docs: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
                 line, row, number = (np.cumsum(chosen) - 1)[line], row[chosen], number[chosen]
                 if not len(row):
                     continue
-            line, tokens = _ordered(line, tokens, frequent)
+            line, tokens = _ordered(line, tokens, ranks)
             size = np.bincount(line, minlength=len(row))
             starts = np.cumsum(size) - size
             set_id = np.add.reduceat(_mix(tokens.astype(np.uint64) + np.uint64(1)), starts).view(np.int64)
@@ -179,41 +174,53 @@ def _tokenised(docs: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
             tokens = tokens[np.arange(len(tokens)) - starts[line] < kept[line]]
             offsets = pa.array(np.append(0, np.cumsum(kept)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("key").take(pa.array(row)), pa.array(number.astype(np.int32)), pa.array(set_id),
-                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(tokens))],
-                ["key", "line", "set_id", "size", "tokens"])
+                [piece.column("key").take(pa.array(row)), piece.column("digest").take(pa.array(row)), pa.array(number.astype(np.int32)),
+                 pa.array(set_id), pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(tokens))],
+                ["key", "digest", "line", "set_id", "size", "tokens"])
+
+    lines = docs.mapInArrow(tokenise, "key long, digest long, line int, set_id long, size int, tokens array<long>")
+    return lines.select(F.struct("key", "digest", "line").alias("at"), "set_id", "size", "tokens")
 
-    return docs.mapInArrow(tokenise, "key long, line int, set_id long, size int, tokens array<long>")
 
+_ENTRY = np.dtype([("token", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("position", "<i4")])
 
-def _shared_slots(tokens: DataFrame) -> np.ndarray:
-    """A bitmap of the slots (hash values below ``SLOTS``) that the tokens fall into."""
-    slot = F.col("token") % SLOTS + 1
-    blocks = (tokens.groupBy(F.bitmap_bucket_number(slot).alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
-    bitmap = np.zeros(SLOTS // 8, np.uint8)
-    for block, bits in zip(blocks["block"], blocks["bits"]):
-        bitmap[(block - 1) * len(bits):block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return bitmap
 
+def _shared_tokens(lines: DataFrame) -> DataFrame:
+    """Prefix tokens of more than one set: ``token``, ``set_id``, ``size`` and ``position``, once for each set.
 
-def _entries(lines: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """Prefix tokens whose slot is in the bitmap, with their line and position."""
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Most prefix tokens occur in one line only.  They travel packed, in buckets that one task can sort.
+    """
+    buckets = int(lines.agg(F.sum(F.size("tokens"))).first()[0] or 0) // TOKENS_AT_ONCE + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Copies of a line in the same batch count once.
+            sets, first = np.unique(batch.column("set_id").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(first))
             lists = batch.column("tokens")
             n = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-            tokens = lists.flatten().to_numpy(zero_copy_only=False)
             line = np.repeat(np.arange(len(n)), n)
-            position = np.arange(len(line)) - (np.cumsum(n) - n)[line]
-            slot = tokens % SLOTS
-            kept = bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
-            rows = batch.select(["at", "set_id", "size"]).take(pa.array(line[kept]))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(position[kept].astype(np.int32)), pa.array(tokens[kept])],
-                                             ["at", "set_id", "size", "position", "token"])
-
-    return lines.select("at", "set_id", "size", "tokens").mapInArrow(
-        select, "at long, set_id long, size int, position int, token long")
+            entries = np.empty(len(line), _ENTRY)
+            entries["token"], entries["set_id"] = lists.flatten().to_numpy(zero_copy_only=False), sets[line]
+            entries["size"], entries["position"] = batch.column("size").to_numpy()[line], np.arange(len(line)) - (np.cumsum(n) - n)[line]
+            bucket = (_mix(entries["token"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            filled, starts = np.unique(bucket[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(entries[order], starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(parts, pa.binary())], ["bucket", "entries"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(part.as_py() for part in table["entries"]), _ENTRY)
+        entries = entries[np.lexsort((entries["set_id"], entries["token"]))]
+        same = entries["token"][1:] == entries["token"][:-1]
+        new = np.append(True, ~same | (entries["set_id"][1:] != entries["set_id"][:-1]))
+        entries = entries[new]
+        same = entries["token"][1:] == entries["token"][:-1]
+        shared = entries[np.append(same, False) | np.append(False, same)]
+        return pa.table({name: np.ascontiguousarray(shared[name]) for name in _ENTRY.names})
+
+    return (lines.select("set_id", "size", "tokens").mapInArrow(deal, "bucket long, entries binary").groupBy("bucket")
+            .applyInArrow(meet, "token long, set_id long, size int, position int"))
 
 
 def _may_be_similar(size: Column, other_size: Column, common: Column) -> Column:
@@ -240,36 +247,33 @@ def _similar_pairs(pairs: DataFrame, tokens_of: Callable[[DataFrame], DataFrame]
     return both.where(OUT_OF * F.col("common") >= SIMILAR * (F.size("a") + F.size("b") - F.col("common"))).select("at", "earlier")
 
 
+def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+
+
 def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Lines to remove, as ``key`` and ``lines`` (their sorted numbers from 0).
+    """Lines to remove, as ``key``, ``digest`` (XXH64 of the text) and ``lines`` (their sorted numbers from 0).
 
     A line is removed if an earlier one, by ``key`` and then by place in the text, is similar.
-    Lines without words never match.  Keys must be integers, not negative; documents without one are left alone.
+    Lines without words never match.  Keys must be integers; documents without one are left alone.  Documents that share a
+    key are told apart by their texts and ordered by digest; a document that is there twice unchanged counts once.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    frequent = _frequent_tokens(docs)
-    lines = written(_tokenised(docs, frequent, whole=False))
-    most = lines.agg(F.max("line"), F.max("key")).first()
-    bits = int(most[0] or 0).bit_length()
-    if int(most[1] or 0).bit_length() + bits > 63:
-        raise ValueError("keys are too large to number all lines; renumber the documents")
-    # One number per line that grows with its place in the collection.
-    lines = lines.withColumn("at", F.shiftleft("key", bits) + F.col("line"))
+    docs = _identified(docs, key, text).where("key is not null")
+    ranks = _token_ranks(docs)
+    lines = written(_tokenised(docs, ranks, whole=False))
 
     def tokens_of(wanted: DataFrame) -> DataFrame:
-        places = (wanted.groupBy(F.shiftright("at", bits).alias("of"))
-                  .agg(F.collect_list((F.col("at") % (1 << bits)).cast("int")).alias("wanted")))
-        texts = docs.join(broadcast_if_small(written(places)), F.col("key") == F.col("of")).select("key", "text", "wanted")
-        return written(_tokenised(texts, frequent, whole=True).select((F.shiftleft("key", bits) + F.col("line")).alias("at"), "tokens"))
-
-    sets = (lines.select("set_id", F.explode("tokens").alias("token")).groupBy("token")
-            .agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")))
-    entries = _entries(lines, _shared_slots(sets.where("a <> b").select("token")))
-    entries = written(entries.groupBy("token", "set_id").agg(
-        F.min("at").alias("at"), F.first("size").alias("size"), F.first("position").alias("position")))
-    meetings = (entries.groupBy("token").agg(
-        F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"),
-        F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets"))
+        places = (wanted.groupBy(F.col("at.key").alias("of"), F.col("at.digest").alias("of_digest"))
+                  .agg(F.sort_array(F.collect_set("at.line")).alias("wanted")))
+        same = (F.col("key") == F.col("of")) & (F.col("digest") == F.col("of_digest"))
+        texts = docs.join(broadcast_if_small(written(places)), same).select("key", "digest", "text", "wanted")
+        # A document that is there twice gives each list twice.
+        return written(_tokenised(texts, ranks, whole=True).select("at", "tokens").dropDuplicates(["at"]))
+
+    firsts = written(lines.groupBy("set_id").agg(F.min("at").alias("at")))
+    entries = written(_shared_tokens(lines).join(firsts, "set_id"))
+    meetings = entries.groupBy("token").agg(
+        F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"))
     met = written(entries.join(meetings, "token"))
     common = _common_from(F.col("size"), F.col("position"), F.col("its_size"), F.col("its_position"))
     with_earliest = (met.where(F.col("at") > F.col("earliest")).where(_may_be_similar(F.col("size"), F.col("its_size"), common))
@@ -289,10 +293,9 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     rest = in_prefixes.where(_may_be_similar(F.col("size"), F.col("o_size"), common)).select("at", "earlier")
     settled = settled.union(_similar_pairs(written(rest), tokens_of).select("at")).distinct()
 
-    firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
-    copies = lines.select("at", "set_id").join(firsts, "set_id").where("at <> first").select("at")
-    return (copies.union(settled).groupBy(F.shiftright("at", bits).alias(key))
-            .agg(F.sort_array(F.collect_list((F.col("at") % (1 << bits)).cast("int"))).alias("lines")))
+    copies = lines.select("at", "set_id").join(firsts.withColumnRenamed("at", "first"), "set_id").where("at <> first").select("at")
+    return (copies.union(settled).groupBy(F.col("at.key").alias(key), F.col("at.digest").alias("digest"))
+            .agg(F.sort_array(F.collect_set("at.line")).alias("lines")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -300,10 +303,11 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     All other columns are kept.  Missing texts stay missing; a text may end up empty.
     """
-    repeated = broadcast_if_small(written(repeated_lines(docs, key, text).toDF("__key", "__lines")))
+    repeated = broadcast_if_small(written(repeated_lines(docs, key, text).toDF("__key", "__digest", "__lines")))
     lines = F.split(F.col(text), "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lines")
-    return (docs.join(repeated, F.col(key) == F.col("__key"), "left")
+    same = (F.col(key).cast("long") == F.col("__key")) & (F.xxhash64(text) == F.col("__digest"))
+    return (docs.join(repeated, same, "left")
             .withColumn(text, F.when(F.col("__lines").isNull(), F.col(text))
                         .otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")))
-            .withColumn("removed_lines", F.coalesce(F.size("__lines"), F.lit(0))).drop("__key", "__lines"))
+            .withColumn("removed_lines", F.coalesce(F.size("__lines"), F.lit(0))).drop("__key", "__digest", "__lines"))

@@ -90,6 +90,17 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
     assert {row["copies"] for row in got} == {7}
 
 
+def test_repeated_negative_and_very_large_ids_lose_no_line(spark):
+    line = "these words stand in more than one document here"
+    rows = [(-5, f"first of all\n{line}"), (7, f"{line}\nunique words of the first"), (7, f"quite another start\nprecious unique words\n{line}"),
+            (2 ** 62 + 1, f"{line}\nlast words"), (2 ** 62 + 1, f"{line}\nlast words"), (None, line)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.remove_repeated_lines(docs, "doc_id", "text").collect()
+    texts = ["first of all\n" + line, "unique words of the first", "quite another start\nprecious unique words", "last words", "last words", line]
+    assert sorted(r["text"] for r in got) == sorted(texts)
+    assert sorted(r["removed_lines"] for r in got) == [0, 0, 1, 1, 1, 1]
+
+
 def test_vector_groups_against_all_cosines(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(40, 16))
