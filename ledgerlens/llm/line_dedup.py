@@ -9,8 +9,7 @@ in one order for all lines.  Rare tokens come first, so few lines meet:
    tokens share places.  They only give the order, so estimates are enough.
 2. Prefix tokens are dealt into buckets as packed numbers, and only those of
    several lines become rows.  Lines meet in them.  Where two different sets
-   meet, length and position filters discard pairs that cannot be similar.
-   So does the number of tokens that their prefixes share.
+   meet, length, position and parity filters discard pairs that cannot be similar.
 3. Every line is compared with the earliest line of each meeting first, which
    settles families of near copies in one comparison each.  Only lines that
    are not settled are compared with the rest of their meetings.
@@ -148,9 +147,10 @@ def _token_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def _tokenised(docs: DataFrame, ranks: np.ndarray, whole: bool) -> DataFrame:
-    """One row per line with words: ``at``, ``set_id``, ``size`` and ``tokens``.
+    """One row per line with words: ``at``, ``set_id``, ``size``, ``parity`` and ``tokens``.
 
     ``at`` is the line's place in the collection: the document's key, the digest of its text, and the number of the line.
+    ``parity`` tells for each of 128 groups of tokens whether the line has an odd number of them.
     ``tokens`` holds the prefix only, unless ``whole`` is set; then only lines in the column ``wanted`` come out.
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,17 +169,22 @@ def _tokenised(docs: DataFrame, ranks: np.ndarray, whole: bool) -> DataFrame:
             line, tokens = _ordered(line, tokens, ranks)
             size = np.bincount(line, minlength=len(row))
             starts = np.cumsum(size) - size
-            set_id = np.add.reduceat(_mix(tokens.astype(np.uint64) + np.uint64(1)), starts).view(np.int64)
+            hashes = _mix(tokens.astype(np.uint64) + np.uint64(1))
+            set_id = np.add.reduceat(hashes, starts).view(np.int64)
+            bit, half = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(63)
+            parity = [pa.array(np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), starts).view(np.int64)) for i in (0, 1)]
             kept = size if whole else size - -(-SIMILAR * size // OUT_OF) + 1
             tokens = tokens[np.arange(len(tokens)) - starts[line] < kept[line]]
             offsets = pa.array(np.append(0, np.cumsum(kept)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("key").take(pa.array(row)), piece.column("digest").take(pa.array(row)), pa.array(number.astype(np.int32)),
-                 pa.array(set_id), pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(tokens))],
-                ["key", "digest", "line", "set_id", "size", "tokens"])
+                 pa.array(set_id), pa.array(size.astype(np.int32)), *parity, pa.ListArray.from_arrays(offsets, pa.array(tokens))],
+                ["key", "digest", "line", "set_id", "size", "parity0", "parity1", "tokens"])
 
-    lines = docs.mapInArrow(tokenise, "key long, digest long, line int, set_id long, size int, tokens array<long>")
-    return lines.select(F.struct("key", "digest", "line").alias("at"), "set_id", "size", "tokens")
+    lines = docs.mapInArrow(tokenise, "key long, digest long, line int, set_id long, size int, parity0 long, parity1 long, "
+                                      "tokens array<long>")
+    return lines.select(F.struct("key", "digest", "line").alias("at"), "set_id", "size", F.struct("parity0", "parity1").alias("parity"),
+                        "tokens")
 
 
 _ENTRY = np.dtype([("token", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("position", "<i4")])
@@ -229,16 +234,17 @@ def _may_be_similar(size: Column, other_size: Column, common: Column) -> Column:
     return long_enough & ((SIMILAR + OUT_OF) * common >= SIMILAR * (size + other_size))
 
 
+def _few_differ(size: Column, parity: Column, other_size: Column, other_parity: Column) -> Column:
+    """Whether two sets can be similar: each group in which their parities differ stands for a token that only one of them has."""
+    differing = sum(F.bit_count(parity[name].bitwiseXOR(other_parity[name])) for name in ("parity0", "parity1"))
+    return (OUT_OF + SIMILAR) * differing <= (OUT_OF - SIMILAR) * (size + other_size)
+
+
 def _common_from(size: Column, position: Column, other_size: Column, other_position: Column) -> Column:
     """Most tokens that two sets can share from these positions (from 0) on."""
     return F.least(size - position, other_size - other_position)
 
 
-def _behind_prefix(size: Column) -> Column:
-    """Number of tokens of a set that are not in its prefix."""
-    return F.ceil(size * SIMILAR / OUT_OF) - 1
-
-
 def _similar_pairs(pairs: DataFrame, tokens_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``pairs`` (``at``, ``earlier``) with a Jaccard similarity that is high enough."""
     lists = tokens_of(pairs.select("at").union(pairs.select("earlier")).distinct())
@@ -270,30 +276,29 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         # A document that is there twice gives each list twice.
         return written(_tokenised(texts, ranks, whole=True).select("at", "tokens").dropDuplicates(["at"]))
 
-    firsts = written(lines.groupBy("set_id").agg(F.min("at").alias("at")))
+    firsts = written(lines.groupBy("set_id").agg(F.min("at").alias("at"), F.first("parity").alias("parity")))
     entries = written(_shared_tokens(lines).join(firsts, "set_id"))
     meetings = entries.groupBy("token").agg(
-        F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"))
+        F.min("at").alias("earliest"), F.min_by("size", "at").alias("its_size"), F.min_by("position", "at").alias("its_position"),
+        F.min_by("parity", "at").alias("its_parity"))
     met = written(entries.join(meetings, "token"))
     common = _common_from(F.col("size"), F.col("position"), F.col("its_size"), F.col("its_position"))
     with_earliest = (met.where(F.col("at") > F.col("earliest")).where(_may_be_similar(F.col("size"), F.col("its_size"), common))
+                     .where(_few_differ(F.col("size"), F.col("parity"), F.col("its_size"), F.col("its_parity")))
                      .select("at", "earliest").distinct().toDF("at", "earlier"))
     settled = written(_similar_pairs(written(with_earliest), tokens_of).select("at").distinct())
 
-    # What two prefixes share is known here, and only the tokens behind one of them can add to it.
-    others = met.select("token", F.col("at").alias("earlier"), F.col("size").alias("o_size"), F.col("position").alias("o_position"))
-    before = F.least("position", "o_position")
+    # Of the tokens that two sets share, the first passes this filter if they are similar; most later ones do not.
+    others = met.select("token", F.col("at").alias("earlier"), F.col("size").alias("o_size"), F.col("position").alias("o_position"),
+                        F.col("parity").alias("o_parity"))
     common = _common_from(F.col("size"), F.col("position"), F.col("o_size"), F.col("o_position"))
-    in_prefixes = (met.join(settled, "at", "left_anti").join(others, "token").where(F.col("at") > F.col("earlier"))
-                   .where(_may_be_similar(F.col("size"), F.col("o_size"), before + common))
-                   .groupBy("at", "earlier", "size", "o_size").agg(
-                       F.count(F.lit(1)).alias("shared"), F.min("position").alias("position"), F.min("o_position").alias("o_position")))
-    behind = F.greatest(_behind_prefix(F.col("size")), _behind_prefix(F.col("o_size")))
-    common = F.least(common, F.col("shared") + behind)
-    rest = in_prefixes.where(_may_be_similar(F.col("size"), F.col("o_size"), common)).select("at", "earlier")
+    rest = (met.join(settled, "at", "left_anti").join(others, "token").where(F.col("at") > F.col("earlier"))
+            .where(_may_be_similar(F.col("size"), F.col("o_size"), common))
+            .where(_few_differ(F.col("size"), F.col("parity"), F.col("o_size"), F.col("o_parity")))
+            .select("at", "earlier").distinct())
     settled = settled.union(_similar_pairs(written(rest), tokens_of).select("at")).distinct()
 
-    copies = lines.select("at", "set_id").join(firsts.withColumnRenamed("at", "first"), "set_id").where("at <> first").select("at")
+    copies = lines.select("at", "set_id").join(firsts.select("set_id", F.col("at").alias("first")), "set_id").where("at <> first").select("at")
     return (copies.union(settled).groupBy(F.col("at.key").alias(key), F.col("at.digest").alias("digest"))
             .agg(F.sort_array(F.collect_set("at.line")).alias("lines")))
 
