@@ -117,7 +117,7 @@ def global_rank(df: DataFrame, order: Sequence[OrderBy], rank_col: str = "rank",
     part = F.shiftright(_PLACE, _PLACE_BITS)
     # One row for each partition, so these are few.
     offsets, before = [], 0
-    for row in placed.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("rows")).orderBy(_PART).collect():
+    for row in sorted(placed.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("rows")).collect(), key=lambda row: row[_PART]):
         offsets.append((row[_PART], before))
         before += row["rows"]
     offsets = df.sparkSession.createDataFrame(offsets, f"{_PART} long, __before long")
@@ -153,11 +153,12 @@ def equal_tiles(df: DataFrame, columns: dict[str, str], key: str, tiles: int = 5
         F.struct(F.lit(i).alias("of"), F.col(measure).cast("double").alias("value"), F.col(key).alias("key"))
         for i, measure in enumerate(columns.values())])))
     ranked = global_rank(pairs, [OrderBy("group"), OrderBy("of"), OrderBy("value"), OrderBy("key")], "rank", partitions)
-    sizes = ranked.groupBy("group", "of").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"))
-    short = F.floor(F.col("n") / tiles)
-    starts = F.array(*[short * j + F.least(F.lit(j), F.col("n") - short * tiles) for j in range(1, tiles)])
-    rows = (ranked.join(sizes, ["group", "of"]).where(F.array_contains(starts, F.col("rank") - F.col("first")))
-            .select("group", "of", "value", "key").orderBy("rank").collect())
+    sizes = ranked.groupBy("group", "of").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).collect()
+    starts = []
+    for row in sizes:
+        size, longer = divmod(row["n"], tiles)
+        starts += [row["first"] + size * j + min(j, longer) for j in range(1, tiles) if size * j + min(j, longer) < row["n"]]
+    rows = sorted(ranked.where(F.col("rank").isin(starts)).collect(), key=lambda row: row["rank"]) if starts else []
 
     key_type = df.schema[key].dataType
     tile_columns = {}

@@ -36,7 +36,7 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 def _publish(store: TableStore, frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
     store.publish_all(frames)
-    return [(name, store.read(name).count()) for name in frames]
+    return [(name, store.spark.table(store.qualified(name)).count()) for name in frames]
 
 
 def build_silver(store: TableStore, bronze: Layers) -> list[tuple[str, int]]:
