@@ -13,15 +13,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerlens.plans import (audit, builds, catalog, clusters, gold, gold_extras, incremental, postings, profiles,
-                              published, relationships, reports, segments, silver, spend)
+from ledgerlens.plans import (audit, builds, catalog, clusters, customers, gold, gold_extras, history, incremental, postings, profiles,
+                              published, relationships, reports, retention, segments, silver, spend)
 from ledgerlens.session import build_session
 from ledgerlens.sources.tables import TableStore
 from ledgerlens.streaming import gold as stream_gold
 from ledgerlens.streaming import ingest
 
 _MODULES = [audit, silver, gold, gold_extras, segments, reports, clusters, builds, incremental, spend, catalog,
-            profiles, relationships, postings, published, ingest, stream_gold]
+            profiles, relationships, postings, published, retention, customers, history, ingest, stream_gold]
 
 
 def jobs() -> dict:
