@@ -6,7 +6,8 @@ logins and opaque keys are weak evidence alone: urls, addresses and long
 random-looking words are common in honest text.  They are reported only where
 the parts that complete a credential stand in the same scope, a stretch of
 ``SCOPE`` characters: an endpoint or login needs a secret nearby, and an
-opaque key needs an endpoint or login.
+opaque key needs an endpoint or login.  What looks like a key inside an
+endpoint is a part of its path, not a second part of a credential.
 
 Positions are code points from 0, ends exclusive.
 """
@@ -68,6 +69,15 @@ def _parts(found: DataFrame) -> DataFrame:
             .where("accepted").select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end"))
 
 
+def _without_paths(parts: DataFrame) -> DataFrame:
+    """The parts without keys that begin inside an endpoint."""
+    names = [kind.name for kind in KINDS]
+    endpoint_end = F.max(F.when(F.col("kind") == names.index("endpoint"), F.col("end"))).over(
+        Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    inside = (F.col("kind") == names.index("key")) & (F.col("start") < endpoint_end)
+    return parts.withColumn("inside", F.coalesce(inside, F.lit(False))).where("not inside").drop("inside")
+
+
 def _completed(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have what completes them within ``scope`` characters.
 
@@ -105,7 +115,7 @@ def scan_secrets(docs: DataFrame, key: str, text: str, scope: int = SCOPE) -> Da
     body = F.coalesce(F.col(text), F.lit(""))
     matches = F.flatten(F.array_compact(F.array(*[_matches(body, order, kind) for order, kind in enumerate(KINDS)])))
     found = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), matches.alias("matches")))
-    parts = written(_parts(found))
+    parts = written(_without_paths(_parts(found)))
     reported = parts.where(F.col("kind") < len(BASE_KINDS)).unionByName(_completed(parts, scope))
     spans = reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
