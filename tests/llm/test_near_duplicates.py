@@ -123,6 +123,20 @@ def test_vector_groups_against_all_cosines(spark):
     assert all(exact[row["component_id"]] == exact[row["vec_id"]] for row in got[:len(vectors)])
 
 
+def test_every_link_in_few_dimensions_and_within_each_length(spark):
+    draw = np.random.default_rng(4)
+    lengths = [8] * 2500 + [5] * 300 + [11] * 300
+    vectors = [draw.normal(size=length) for length in lengths]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(frame, "vec_id", "embedding").orderBy("vec_id").collect()
+    expected = []
+    for length in (8, 5, 11):
+        unit = np.array([v / np.linalg.norm(v) for v in vectors if len(v) == length])
+        expected += ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert sum(expected[:2500]) and sum(expected[2500:2800])
+    assert [row["n_links"] for row in got] == expected
+
+
 def test_vectors_stay_on_executors(spark, monkeypatch):
     frame = spark.createDataFrame([(i, [1.0, i % 7 * 10.0]) for i in range(50)], "vec_id long, embedding array<double>")
 
