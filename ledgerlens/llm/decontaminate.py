@@ -54,14 +54,18 @@ FUNCTION_WORDS = (
 # at the start of a text, line or sentence it makes one of all but function words.
 _NAME = (r"(?=\p{Lu})(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)|(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}\x01])(?!(?:" + "|".join(dict.fromkeys(word.capitalize() for word in FUNCTION_WORDS))
          + r")(?!\p{L}))(\p{Lu}\p{Ll}+)")
-# Scripts written without spaces between words; each of their letters is a token.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_TOKEN = rf"\p{{N}}+(?:[.,]\p{{N}}+)*|\x01?[\p{{L}}&&[^{_UNSPACED}]]+|[\p{{L}}&&[{_UNSPACED}]]"
+# Letters of scripts written without spaces between words; each is a token.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# A quick test for texts that may hold some.
+_MAYBE_UNSPACED = r"[\x{0E00}-\x{1FFF}\x{3005}-\x{10FFFF}]"
+_TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\x01?\p{L}+"
 
 
 def tokens(text: Column) -> Column:
     """Numbers and words in order; names carry a leading mark (U+0001)."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, "\x01$1$2")
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.when(text.rlike(_MAYBE_UNSPACED), F.regexp_replace(text, _UNSPACED, "$1 ")).otherwise(text)
+    marked = F.regexp_replace(spaced, _NAME, "\x01$1$2")
     return F.regexp_extract_all(marked, F.lit(_TOKEN), F.lit(0))
 
 
