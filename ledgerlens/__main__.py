@@ -15,7 +15,7 @@ import inspect
 
 from ledgerlens.plans import (audit, builds, catalog, clusters, customers, gold, gold_extras, history, incremental, postings, profiles,
                               published, relationships, reports, retention, segments, silver, spend)
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, temporary_tables
 from ledgerlens.sources.tables import TableStore
 from ledgerlens.streaming import gold as stream_gold
 from ledgerlens.streaming import ingest
@@ -59,11 +59,12 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if "store" in params and (args.database or args.location):
         kwargs["store"] = TableStore(spark, database=args.database or "ledgerlens", location=args.location)
-    result = fn(spark, args.bronze, **kwargs)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        result = fn(spark, args.bronze, **kwargs)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

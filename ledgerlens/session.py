@@ -9,6 +9,9 @@ that a lost executor never forces a long lineage to be recomputed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,13 +70,54 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Folders that this process made, and those that the innermost ``temporary_tables`` block deletes.
+_made: set[str] = set()
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A fresh path for a table below the checkpoint folder."""
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a table at a path that ``new_folder`` gave out in this process; any other is refused."""
+    if path not in _made:
+        raise ValueError(f"not a folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``written`` makes inside the block when it ends.
+
+    Frames read these tables when they run, so save or collect results inside the block.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            delete_folder(spark, folder)
+
+
 def written(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint folder and read it back.
 
     For intermediates with several readers: the work above them runs once,
-    readers prune columns, and a lost executor costs no recomputation.
+    readers prune columns, and a lost executor costs no recomputation.  The
+    table stays until the surrounding ``temporary_tables`` block ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    path = new_folder(spark)
+    folders = _temporary.get()
+    if folders is not None:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
