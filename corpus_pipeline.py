@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontaminate, mixing, quality, sharding, simhash
 from ledgerlens.llm._common import broadcast_if_small, without_keys, word_count
-from ledgerlens.session import written
+from ledgerlens.session import delete_folder, new_folder, temporary_tables, written
 
 SHARDS = 16
 
@@ -66,8 +66,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages, applied to the ``documents`` table in ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """All stages, applied to the ``documents`` table in ``folder``.
+
+    Every stage is saved.  What it wrote on the way goes as soon as it is complete, and so does the
+    stage before it, so that only the result remains.
+    """
+    docs, previous = spark.read.parquet(f"{folder}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, folder))
+        saved = new_folder(spark)
+        with temporary_tables(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(saved)
+        docs = spark.read.schema(result.schema).parquet(saved)
+        if previous:
+            delete_folder(spark, previous)
+        previous = saved
     return docs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerlens.llm import mixing, quality, queries, sharding
 from ledgerlens.llm._common import word_count
+from ledgerlens.session import checkpoint_dir
 
 from .made_up import WORD, documents, prose
 
@@ -138,6 +140,15 @@ def test_every_pipeline_stage_takes_effect(spark, tmp_path):
     assert docs.where("copies <> 7").count() == 0
 
 
+def test_pipeline_leaves_only_its_result(spark, tmp_path):
+    folder = pipeline_folder(spark, tmp_path, [prose(i, 80) for i in range(20)], [(0, 1, 0)])
+    shared = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("table-*"))
+    result = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.glob("table-*")) - before) == 1
+    assert "shard" in result.columns and result.count() > 0
+
+
 def test_pipeline_over_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, pipeline_folder(spark, tmp_path, [], [])).collect() == []
 
