@@ -82,6 +82,15 @@ def _salt_for(key: Column, hot: HotKeys, null_salts: int, seed: int) -> Column:
     return F.floor(F.rand(seed) * salts).cast("int")
 
 
+def hashed(right: DataFrame) -> DataFrame:
+    """``right`` marked as the side to hash in a join of shuffled rows.
+
+    For lookups much smaller than the rows that are joined to them: those are
+    then neither sorted nor spilled, and the work grows in proportion to them.
+    """
+    return right.hint("shuffle_hash")
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "inner", hot: HotKeys = NO_HOT_KEYS, seed: int = 11) -> DataFrame:
     """``left JOIN right ON left[left_key] = right[right_key]`` with hot keys salted.
@@ -89,6 +98,10 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     ``left`` is the large side.  ``how`` is ``inner``, ``left`` or
     ``left_anti``.  The result has the same rows as the plain join; column
     names of both sides must not collide except through the caller's select.
+
+    Spark splits a hot key's partition only if each side is shuffled for the
+    join itself.  A ``right`` that was just grouped by its key is not, unless a
+    salt is part of the join: pass ``HotKeys()`` for it.
     """
     lk, rk = F.col(left_key), F.col(right_key)
     if hot.empty and (how == "inner" or not hot.spread_nulls):

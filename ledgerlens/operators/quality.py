@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, salted_join
+from ledgerlens.operators.joins import HotKeys, hashed, salted_join
 
 
 def null_count(c: str) -> Column:
@@ -60,16 +60,16 @@ def range_profile(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
-            hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+            hot: HotKeys = HotKeys()) -> DataFrame:
     """Child rows whose ``fk`` equals no parent ``pk``, with child multiplicity.
 
     NULL foreign keys are orphans.  Parent duplicates do not multiply rows
     (anti join against distinct parent keys).  ``hot`` names
-    foreign keys to salt.
+    foreign keys to salt; by default only NULL ones are spread.
     """
     # Distinct parent keys: copies of a parent id collapse on the map side.
     keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
-    return salted_join(child, keys, fk, "__parent_key", "left_anti", hot)
+    return salted_join(child, hashed(keys), fk, "__parent_key", "left_anti", hot)
 
 
 def audit_rows(table_name: str, df: DataFrame, *, null_columns: Sequence[str] = (),
