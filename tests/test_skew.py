@@ -44,7 +44,8 @@ def one_busy_account(spark) -> str:
 
 
 @pytest.mark.parametrize("job, rows", [
-    (audit.bronze_orphan_transactions, 20)])
+    (audit.bronze_orphan_transactions, 20),
+    (audit.silver_orphan_transactions, 20)])
 def test_a_busy_account_is_split_and_not_sorted(spark, small_partitions, one_busy_account, job, rows):
     joined = job(spark, one_busy_account)
     assert len(joined.collect()) == rows
