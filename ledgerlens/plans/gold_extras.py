@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_sum
 from ledgerlens.operators.enrich import repeat_copies, weighted
+from ledgerlens.operators.joins import HotKeys, hashed, salted_join
 from ledgerlens.plans import _duckdb as _sql
 from ledgerlens.plans._common import DEFAULT_AS_OF, Layers
 from ledgerlens.session import written
@@ -53,7 +54,7 @@ def flag_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """
     layers = Layers(spark, bronze_dir)
     ids = layers.accounts.where(F.col("id").isNotNull()).select(F.col("id").alias("__known")).distinct()
-    joined = layers.transactions.join(ids, F.col("accountId") == F.col("__known"), "left")
+    joined = salted_join(layers.transactions, hashed(ids), "accountId", "__known", "left", HotKeys())
     reason = (F.when(F.col("accountId").isNull(), "null_account")
               .when(F.col("__known").isNull(), "orphan_account")
               .when(F.col("amount").isNull(), "bad_amount")
