@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ledgerlens.plans import audit, gold_extras
+from ledgerlens.plans import audit, clusters, gold, gold_extras
 from tests.fixtures import account, txn, write_bronze
 
 # Partitions of a few KB count as large, and no side is small enough to be sent to all tasks.
@@ -46,7 +46,9 @@ def one_busy_account(spark) -> str:
 @pytest.mark.parametrize("job, rows", [
     (audit.bronze_orphan_transactions, 20),
     (audit.silver_orphan_transactions, 20),
-    (gold_extras.flag_transactions, 4420)])
+    (gold_extras.flag_transactions, 4420),
+    (clusters.tx_with_customer, 8420),
+    (lambda spark, folder: gold.tx_enriched(spark, folder, view_name=None), 8400)])
 def test_a_busy_account_is_split_and_not_sorted(spark, small_partitions, one_busy_account, job, rows):
     joined = job(spark, one_busy_account)
     assert len(joined.collect()) == rows
