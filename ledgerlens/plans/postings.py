@@ -12,15 +12,23 @@ from ledgerlens.session import written
 from ledgerlens.sources.tables import TableStore
 
 
+def counted_once(raw: DataFrame) -> DataFrame:
+    """The different rows of ``raw``, each with ``postings``, the number of times it occurs.
+
+    Rows are shuffled before they are grouped, so that a task holds the groups of one partition, not
+    those of a whole piece of an input file, which may be many times larger in memory.
+    """
+    return raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("postings"))
+
+
 def double_postings(spark: SparkSession, bronze_dir: str, store: TableStore | None = None,
                     table: str = "silver_transactions_once") -> DataFrame:
     """Raw transactions that agree in every column, once each, with how often they were posted.
 
     Also replaces ``table`` with all typed transactions without their repeats.  Rows are compared
-    before typing: 28 and 28.00 are two postings.  Repeats are combined before the shuffle.
+    before typing: 28 and 28.00 are two postings.
     """
-    raw = Layers(spark, bronze_dir).bronze_transactions
-    once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("postings"))
+    once = counted_once(Layers(spark, bronze_dir).bronze_transactions)
     typed = written(once.select(*[column.alias(name) for name, column in transaction_columns().items()], "postings"))
     (store or TableStore(spark)).publish(typed.drop("postings"), table)
     return typed.where("postings > 1").withColumn("excess_amount", F.col("amount") * (F.col("postings") - 1))

@@ -7,7 +7,8 @@ import io
 
 import pytest
 
-from ledgerlens.plans import audit, clusters, gold, gold_extras
+from ledgerlens.plans import audit, clusters, gold, gold_extras, postings
+from ledgerlens.sources.bronze import TRANSACTIONS_SCHEMA
 from tests.fixtures import account, txn, write_bronze
 
 # Partitions of a few KB count as large, and no side is small enough to be sent to all tasks.
@@ -37,7 +38,6 @@ def one_busy_account(spark) -> str:
     transactions += [txn(f"A{i % 200}", f"{i}.50", "2021-01-02 00:00:00") for i in range(400)]
     transactions += [txn("A999" if i % 2 else None, "1.00", "2021-01-03 00:00:00") for i in range(20)]
     folder = write_bronze(spark, [], [account("HOT", "C0")] * 2 + [account(f"A{i}", f"C{i}") for i in range(200)])
-    from ledgerlens.sources.bronze import TRANSACTIONS_SCHEMA
     rows = spark.createDataFrame(transactions, TRANSACTIONS_SCHEMA).repartition(8)
     rows.write.mode("overwrite").parquet(f"{folder}/bronze_transactions.parquet")
     return folder
@@ -57,3 +57,13 @@ def test_a_busy_account_is_split_and_not_sorted(spark, small_partitions, one_bus
         joined.explain()
     final = out.getvalue().split("Initial Plan")[0]
     assert "ShuffledHashJoin(skew=true)" in final and "Sort " not in final
+
+
+def test_whole_rows_are_shuffled_before_they_are_grouped(spark):
+    rows = spark.createDataFrame([txn("A1", "1.00", None)] * 3 + [txn("A1", "1.0", None)], TRANSACTIONS_SCHEMA)
+    counted = postings.counted_once(rows)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        counted.explain()
+    assert out.getvalue().rindex("HashAggregate") < out.getvalue().index("Exchange")
+    assert {r.currencyAmount: r.postings for r in counted.collect()} == {"1.00": 3, "1.0": 1}
