@@ -94,3 +94,12 @@ def test_histogram_edges(spark, values, expected_bins):
     assert len(rows) == 30 and sum(r["count"] for r in rows) == len(values)
     assert {r.bin: r["count"] for r in rows if r["count"]} == expected_bins
     assert rows[0].lo == min(values) - (0.5 if len(set(values)) == 1 else 0)
+
+
+def test_gain_of_a_further_centroid(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (3.0, 0.0), (4.0, 0.0), (0.0, 5.0)], "x double, y double")
+    gains = cl._gains(points, [F.col("x"), F.col("y")], [(0.0, 0.0), (0.0, 4.0)], [[4.0, 0.0], [0.0, 5.0], [0.0, 0.0]])
+    assert {r.pos: r.gain for r in gains.collect()} == {0: 9.0 - 1.0 + 16.0, 1: 1.0}
+    # Distances to the centroids are not worked out again for every candidate.
+    plan = gains._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_min" in plan and not any("array_min" in line for line in plan.splitlines() if "Generate" in line)
