@@ -103,3 +103,15 @@ def test_gain_of_a_further_centroid(spark):
     # Distances to the centroids are not worked out again for every candidate.
     plan = gains._jdf.queryExecution().optimizedPlan().toString()
     assert "array_min" in plan and not any("array_min" in line for line in plan.splitlines() if "Generate" in line)
+
+
+def test_even_sum_is_the_same_in_any_order(spark):
+    def total(values, partitions):
+        rows = spark.createDataFrame([(v,) for v in values], "v double").repartition(partitions)
+        return rows.agg(cl._even_sum("v").alias("total")).first().total
+
+    values = [0.1, -0.3, 7.7, 1 / 3, 12345.678] * 50
+    totals = {total(values, 1), total(sorted(values), 3), total(values[::-1], 7)}
+    assert len(totals) == 1 and abs(totals.pop() - math.fsum(values)) < 1e-9
+    # Too large for an integer of 2^-30.
+    assert total([1e12, 0.5, -3.0], 1) == 1e12 - 2.5
