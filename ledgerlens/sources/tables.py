@@ -15,6 +15,7 @@ as one again.  Tables are also views ``{database}.{name}`` in the session catalo
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 LOG_SCHEMA = "version long, entry string, table string, folders array<string>, keys array<string>, batches array<string>"
 # Folders of changes that a table may have before they are merged into one.
 MAX_CHANGES = 12
+# Spark replaces a view by dropping and creating it, so writers take turns.
+_replacing_views = threading.Lock()
 
 
 class _State(NamedTuple):
@@ -80,8 +83,10 @@ class TableStore:
         rows = [(version, entry, name, *state) for name, state in tables.items()]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(self.path(f"table_log/{entry}"))
         self.ensure_database()
-        for name, state in tables.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {self._select(state)}")
+        with _replacing_views:
+            log = self.log()  # another writer may have changed the tables since
+            for name in tables:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {self._select(self._state(name, log=log))}")
         return version
 
     def _write(self, df: DataFrame, name: str) -> str:

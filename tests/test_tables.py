@@ -79,6 +79,18 @@ def test_writers_at_the_same_time(spark, store):
     assert len(versions) == 4 and _rows(store.read("x")) == _rows(store.read("y")) and store.read("x").count() == 1
 
 
+def test_a_view_shows_the_newest_rows_when_its_writer_was_overtaken(spark, store, monkeypatch):
+    ensure = tables.TableStore.ensure_database
+
+    def overtaken(self):
+        monkeypatch.setattr(tables.TableStore, "ensure_database", ensure)
+        store.publish(spark.createDataFrame([(2,)], "v int"), "t")
+
+    monkeypatch.setattr(tables.TableStore, "ensure_database", overtaken)
+    store.publish(spark.createDataFrame([(1,)], "v int"), "t")
+    assert store.read("t").first().v == spark.table(store.qualified("t")).first().v == 2
+
+
 def test_full_refresh_on_empty_then_full_database(spark, sf001, store):
     first = {r.table_name: r.row_count for r in builds.full_refresh(spark, sf001, store=store).collect()}
     assert list(first) == builds.SILVER_TABLES + builds.GOLD_TABLES + [builds.SEGMENT_TABLE] + builds.CLUSTER_TABLES
